@@ -68,8 +68,8 @@ def date_format_label(raw: Column, formats=None) -> Column:
 def is_ambiguous(raw: Column, label: Column) -> Column:
     """Month-first parse whose day and month could be swapped (both at most 12, different)."""
     text = clean_token(raw)
-    a = F.regexp_extract(text, r"^(\d{1,2})\D", 1).cast("int")
-    b = F.regexp_extract(text, r"^\d{1,2}\D(\d{1,2})\D", 1).cast("int")
+    a = F.regexp_extract(text, r"^(\d{1,2})\D", 1).try_cast("int")
+    b = F.regexp_extract(text, r"^\d{1,2}\D(\d{1,2})\D", 1).try_cast("int")
     return label.isin(MONTH_FIRST) & (a <= 12) & (b <= 12) & (a != b)
 
 
