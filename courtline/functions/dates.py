@@ -18,20 +18,23 @@ from courtline.functions.text import clean_token
 # The format list, in priority order, in Spark's pattern letters. Spark's parser is strict:
 # the pattern must consume the whole text, years need four digits, month names ignore case
 # and impossible days (30 February) fail, so ``try_to_date`` implements each rule directly.
-DATE_FORMATS: list[str] = [
-    "yyyy-M-d",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "yyyy/M/d",
-    "M-d-yyyy",
-    "d-M-yyyy",
-    "yyyy.M.d",
-    "M.d.yyyy",
-    "d.M.yyyy",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
-    "d MMM yyyy",
-    "yyyyMMdd",
+# Each format also has a cheap shape test, so the parser only runs on text that can match
+# (a failed parse costs far more than a regular-expression test).
+_N = r"\d{1,2}"
+DATE_FORMATS: list[tuple[str, str]] = [
+    ("yyyy-M-d", rf"^\d{{4}}-{_N}-{_N}$"),
+    ("M/d/yyyy", rf"^{_N}/{_N}/\d{{4}}$"),
+    ("d/M/yyyy", rf"^{_N}/{_N}/\d{{4}}$"),
+    ("yyyy/M/d", rf"^\d{{4}}/{_N}/{_N}$"),
+    ("M-d-yyyy", rf"^{_N}-{_N}-\d{{4}}$"),
+    ("d-M-yyyy", rf"^{_N}-{_N}-\d{{4}}$"),
+    ("yyyy.M.d", rf"^\d{{4}}\.{_N}\.{_N}$"),
+    ("M.d.yyyy", rf"^{_N}\.{_N}\.\d{{4}}$"),
+    ("d.M.yyyy", rf"^{_N}\.{_N}\.\d{{4}}$"),
+    ("MMM d, yyyy", rf"^[A-Za-z]{{3}} {_N}, \d{{4}}$"),
+    ("MMMM d, yyyy", rf"^[A-Za-z]+ {_N}, \d{{4}}$"),
+    ("d MMM yyyy", rf"^{_N} [A-Za-z]{{3}} \d{{4}}$"),
+    ("yyyyMMdd", r"^\d{8}$"),
 ]
 
 # Last resort: an ISO date-time; its date part is kept and any zone is ignored.
@@ -43,28 +46,42 @@ ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{
 MONTH_FIRST = ["M/d/yyyy", "M-d-yyyy", "M.d.yyyy"]
 
 
-def _candidates(raw: Column, formats=None) -> tuple[Column, list[tuple[str, Column]]]:
-    text = clean_token(raw)
-    cands = [(f, F.try_to_date(text, f)) for f in (formats or DATE_FORMATS)]
+def _candidates_of_clean(text: Column, formats=None) -> list[tuple[str, Column]]:
+    fmts = formats if formats is not None else DATE_FORMATS
+    cands = [
+        (f, F.when(text.rlike(shape), F.try_to_date(text, f)) if shape else F.try_to_date(text, f))
+        for f, shape in ((x if isinstance(x, tuple) else (x, None)) for x in fmts)
+    ]
     if formats is None:
         iso = F.when(text.rlike(ISO_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
         cands.append((ISO_LABEL, iso))
-    return text, cands
+    return cands
+
+
+def parse_clean_date(text: Column, formats=None) -> Column:
+    """Calendar date of already cleaned text (see ``clean_token``), or null."""
+    return F.coalesce(*[c for _, c in _candidates_of_clean(text, formats)])
 
 
 def parse_game_date(raw: Column, formats=None) -> Column:
-    """Calendar date of a raw date text, or null when no format matches."""
-    _, cands = _candidates(raw, formats)
-    return F.coalesce(*[c for _, c in cands])
+    """Calendar date of a raw date text, or null when no format matches.
 
+    For whole tables prefer ``with_game_date``, which cleans the text once per row.
+    """
+    return parse_clean_date(clean_token(raw), formats)
 
-def date_format_label(raw: Column, formats=None) -> Column:
-    """Label of the format that parsed the value; ``null`` for missing, ``none`` for no match."""
-    text, cands = _candidates(raw, formats)
+
+def _label_of_clean(text: Column, formats=None) -> Column:
+    cands = _candidates_of_clean(text, formats)
     label = F.coalesce(*[F.when(c.isNotNull(), F.lit(lbl)) for lbl, c in cands], F.lit("none"))
     return F.when(text.isNull(), F.lit("null")).otherwise(label)
 
 
+def date_format_label(raw: Column, formats=None) -> Column:
+    """Label of the format that parsed the value; ``null`` for missing, ``none`` for no match."""
+    return _label_of_clean(clean_token(raw), formats)
+
+
 def is_ambiguous(raw: Column, label: Column) -> Column:
     """Month-first parse whose day and month could be swapped (both at most 12, different)."""
     text = clean_token(raw)
@@ -73,6 +90,15 @@ def is_ambiguous(raw: Column, label: Column) -> Column:
     return label.isin(MONTH_FIRST) & (a <= 12) & (b <= 12) & (a != b)
 
 
-def with_game_date(df, raw_col: str, out_col: str = "game_date"):
-    """Replace or add ``out_col`` with the parsed date of ``raw_col``."""
-    return df.withColumn(out_col, parse_game_date(F.col(raw_col)))
+def with_game_date(df, raw_col: str, out_col: str = "game_date", label_col: str | None = None, formats=None):
+    """Add ``out_col`` (and optionally the format label) parsed from ``raw_col``.
+
+    The raw text is cleaned once in its own projection and every format reads that column,
+    instead of repeating the cleaning inside each branch of the ``coalesce``.
+    """
+    staged = df.withColumn("_date_text", clean_token(F.col(raw_col)))
+    text = F.col("_date_text")
+    staged = staged.withColumn(out_col, parse_clean_date(text, formats))
+    if label_col:
+        staged = staged.withColumn(label_col, _label_of_clean(text, formats))
+    return staged.drop("_date_text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import parse_game_date
+from courtline.functions.dates import with_game_date
 from courtline.functions.names import canonicalize
 from courtline.operators.clean import clean_games, quarantine, rule_counts
 from courtline.operators.games import GAME_COLUMNS
@@ -27,7 +27,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 
 def prepare_feed_games(current: DataFrame, aliases: DataFrame, season_type: str = "regular") -> DataFrame:
     """Current feed rows in game layout: date parsed, names canonical, tagged, before cleaning."""
-    g = current.withColumnRenamed("date", "raw_date").withColumn("game_date", parse_game_date(F.col("raw_date")))
+    g = with_game_date(current.withColumnRenamed("date", "raw_date"), "raw_date", "game_date")
     g = canonicalize(g, ["home_team", "away_team"], aliases)
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     return g.select(

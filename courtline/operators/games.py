@@ -1,23 +1,23 @@
 """Box-score rows to games, and games from player logs.
 
-``box_scores_to_games`` is two partial aggregations and no join with the fact table:
-
-1. per ``(gameId, teamTricode)``: the first row (by feed order), the row count, the
-   summed points and the points rebuilt from made shots;
-2. per ``gameId``: the first row of the game and the short list of its per-code totals.
-
-The list in step 2 has one entry per distinct team code seen in the game, so its length
-is bounded by the code vocabulary, never by the number of rows. Side codes come from the
-first row's matchup, or, when it cannot be read, from the two codes present (first seen is
-home). Side scores then sum the list entries whose code equals the side's code exactly.
+``box_scores_to_games`` is one partial aggregation and one window, with no join against
+the fact table and no per-game lists:
+
+1. per ``(gameId, teamTricode)``: the first row (by feed order), the row count, the summed
+   points and the points rebuilt from made shots (a partial aggregation, so a game or a
+   block of repeated rows holding a large share of the feed is pre-reduced on every mapper);
+2. a window over each game's few per-code rows finds the game's first row, reads the side
+   codes from its matchup (or, when unreadable, takes the two codes present, first seen is
+   home) and sums the per-code totals of each side. The per-code row carrying the game's
+   first row then becomes the game.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import parse_game_date
+from courtline.functions.dates import with_game_date
 from courtline.functions.ids import game_key, surrogate_id
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize, lookup_codes
@@ -63,46 +63,41 @@ def side_totals(box: DataFrame) -> DataFrame:
     )
 
 
-def games_with_sides(box: DataFrame) -> DataFrame:
-    """One row per gameId: first-row fields, side codes and the per-code list ``sides``.
+def codes_with_sides(box: DataFrame) -> DataFrame:
+    """Per (gameId, code) totals with the game's first row and side codes on every row.
 
-    Games whose sides cannot be told are dropped. ``box`` is the tagged feed with ``_ord``.
+    Games whose sides cannot be told get null side codes. ``box`` is the tagged feed with
+    ``_ord``.
     """
     per_code = side_totals(box)
-    g = per_code.groupBy("gameId").agg(
-        F.min("first").alias("first"),
-        F.collect_list(
-            F.struct(F.col("first.ord").alias("ord"), F.col("teamTricode").alias("code"), "n_rows", "pts", "rebuilt")
-        ).alias("sides"),
+    game = Window.partitionBy("gameId")
+    coded = F.when(F.col("teamTricode").isNotNull(), F.struct(F.col("first.ord").alias("o"), F.col("teamTricode").alias("c")))
+    staged = (
+        per_code.withColumn("_g", F.min("first").over(game))
+        .withColumn("_ncodes", F.count("teamTricode").over(game))
+        .withColumn("_c1", F.min(coded).over(game))
+        .withColumn("_c2", F.max(coded).over(game))
+        .withColumn("_m", strip_ws(F.col("_g.matchup")))
     )
-    matchup = strip_ws(F.col("first.matchup"))
-    mp = parse_matchup(matchup)
-    known = F.array_sort(F.filter("sides", lambda s: s["code"].isNotNull()))
-    two = F.size(known) == 2
-    home = F.when(mp["parsed"], mp["home"]).when(two, known[0]["code"])
-    away = F.when(mp["parsed"], mp["away"]).when(two, known[1]["code"])
-    return (
-        g.select(
-            "gameId",
-            F.col("first.ord").alias("_ord"),
-            F.col("first.game_date").alias("game_date"),
-            F.col("first.season_year").alias("season_year"),
-            F.col("first.season_type").alias("season_type"),
-            matchup.alias("matchup"),
-            home.alias("home_team_code"),
-            away.alias("away_team_code"),
-            "sides",
-        )
-        .where(F.col("home_team_code").isNotNull() & F.col("away_team_code").isNotNull())
+    mp = parse_matchup(F.col("_m"))
+    two = F.col("_ncodes") == 2
+    return staged.select(
+        "gameId", "teamTricode", "first", "n_rows", "pts", "rebuilt",
+        F.col("_g.ord").alias("_ord"),
+        F.col("_g.game_date").alias("game_date"),
+        F.col("_g.season_year").alias("season_year"),
+        F.col("_g.season_type").alias("season_type"),
+        F.col("_m").alias("matchup"),
+        F.when(mp["parsed"], mp["home"]).when(two, F.col("_c1.c")).alias("home_team_code"),
+        F.when(mp["parsed"], mp["away"]).when(two, F.col("_c2.c")).alias("away_team_code"),
     )
 
 
-def _side_sum(field: str, code_col: str):
-    return F.aggregate(
-        F.filter("sides", lambda s: s["code"] == F.col(code_col)),
-        F.lit(0).cast("bigint"),
-        lambda acc, s: acc + F.coalesce(s[field], F.lit(0)).cast("bigint"),
-    )
+def _side_sum(field: str, side_code: str):
+    return F.coalesce(
+        F.sum(F.when(F.col("teamTricode") == F.col(side_code), F.col(field))).over(Window.partitionBy("gameId")),
+        F.lit(0),
+    ).cast("bigint")
 
 
 def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = False) -> DataFrame:
@@ -114,11 +109,18 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
     """
     require_columns(box, REQUIRED_BOX_COLUMNS + ["season_year", "source_file", "source_line"])
     tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
-    g = games_with_sides(tagged)
-    hp, ap = _side_sum("pts", "home_team_code"), _side_sum("pts", "away_team_code")
-    hr, ar = _side_sum("rebuilt", "home_team_code"), _side_sum("rebuilt", "away_team_code")
-    both_zero = (hp == 0) & (ap == 0)
-    games = g.select(
+    rows = codes_with_sides(tagged)
+    sums = rows.select(
+        "*",
+        _side_sum("pts", "home_team_code").alias("_hp"),
+        _side_sum("pts", "away_team_code").alias("_ap"),
+        _side_sum("rebuilt", "home_team_code").alias("_hr"),
+        _side_sum("rebuilt", "away_team_code").alias("_ar"),
+    )
+    both_zero = (F.col("_hp") == 0) & (F.col("_ap") == 0)
+    games = sums.where(
+        (F.col("first.ord") == F.col("_ord")) & F.col("home_team_code").isNotNull() & F.col("away_team_code").isNotNull()
+    ).select(
         "gameId",
         "game_date",
         "season_year",
@@ -126,8 +128,8 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
         F.col("away_team_code").alias("away_team"),
         "home_team_code",
         "away_team_code",
-        F.when(both_zero, hr).otherwise(hp).alias("home_score"),
-        F.when(both_zero, ar).otherwise(ap).alias("away_score"),
+        F.when(both_zero, F.col("_hr")).otherwise(F.col("_hp")).alias("home_score"),
+        F.when(both_zero, F.col("_ar")).otherwise(F.col("_ap")).alias("away_score"),
         "season_type",
         "matchup",
         "_ord",
@@ -139,7 +141,7 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
 def prepare_box_games(box: DataFrame, aliases: DataFrame) -> DataFrame:
     """Games as cleaning sees them: parsed date, canonical names, ``raw_date`` and ``_ord`` kept."""
     g = box_scores_to_games(box, aliases, keep_order=True)
-    g = g.withColumn("raw_date", F.col("game_date")).withColumn("game_date", parse_game_date(F.col("raw_date")))
+    g = with_game_date(g.withColumn("raw_date", F.col("game_date")), "raw_date", "game_date")
     return canonicalize(g, ["home_team", "away_team"], aliases)
 
 
@@ -151,7 +153,8 @@ def gamelog_to_games(logs: DataFrame, aliases: DataFrame, season_year: str = "20
     two forms stay two rows. Unreadable matchups are dropped. Season labels are constants.
     """
     base = (
-        logs.select(parse_game_date(F.col("GAME_DATE")).alias("game_date"), strip_ws(F.col("MATCHUP")).alias("matchup"))
+        with_game_date(logs, "GAME_DATE", "game_date")
+        .select("game_date", strip_ws(F.col("MATCHUP")).alias("matchup"))
         .where(F.col("game_date").isNotNull() & F.col("matchup").isNotNull())
         .distinct()
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import parse_game_date
+from courtline.functions.dates import with_game_date
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import with_lookup
 from courtline.operators.games import REQUIRED_BOX_COLUMNS, require_columns
@@ -27,11 +27,12 @@ def flag_box_rows(box: DataFrame, aliases: DataFrame) -> DataFrame:
     cols = box.columns
     distinct_rows = box.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     known = with_lookup(distinct_rows, "teamTricode", "_known", aliases, ignore_case=False)
+    known = with_game_date(known, "game_date", "_parsed_date")
     checks = [
         F.col("gameId").isNull(),
         F.col("teamTricode").isNull(),
         F.col("teamTricode").isNotNull() & F.col("_known").isNull(),
-        parse_game_date(F.col("game_date")).isNull(),
+        F.col("_parsed_date").isNull(),
         F.col("points").isNull(),
         F.col("points") < 0,
         F.col("points") > 100,
@@ -41,7 +42,7 @@ def flag_box_rows(box: DataFrame, aliases: DataFrame) -> DataFrame:
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in zip(ROW_RULES, checks)]),
         lambda x: x.isNotNull(),
     )
-    return known.withColumn("reasons", reasons).drop("_known")
+    return known.withColumn("reasons", reasons).drop("_known", "_parsed_date")
 
 
 def invalid_box_rows(flagged: DataFrame) -> DataFrame:

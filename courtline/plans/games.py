@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import parse_game_date
+from courtline.functions.dates import with_game_date
 from courtline.functions.ids import game_key, surrogate_id
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize
@@ -84,7 +84,7 @@ def normalize_game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("raw").isNotNull())
         .distinct()
     )
-    return raw.select("raw", parse_game_date(F.col("raw")).alias("game_date"))
+    return with_game_date(raw, "raw", "game_date").select("raw", "game_date")
 
 
 def _team_name_values(spark: SparkSession, data_dir: str) -> DataFrame:

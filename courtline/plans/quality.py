@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import date_format_label, is_ambiguous
+from courtline.functions.dates import is_ambiguous, with_game_date
 from courtline.functions.names import canonicalize, with_lookup
 from courtline.functions.text import strip_ws
 from courtline.operators import feed, games, profile, validate
@@ -100,7 +100,7 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(_t(spark, data_dir, "player_gamelogs").select(F.lit("player_gamelogs").alias("source"),
                                                                     F.col("GAME_DATE").alias("raw")))
     )
-    labelled = raw.withColumn("fmt", date_format_label(F.col("raw")))
+    labelled = with_game_date(raw, "raw", "_d", label_col="fmt")
     return labelled.groupBy("source", "fmt").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_ambiguous(F.col("raw"), F.col("fmt"))).alias("ambiguous"),
@@ -154,39 +154,41 @@ def duplicate_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.duplicate_player_rows(_t(spark, data_dir, "box_scores"))
 
 
-def _games_with_sides(spark, data_dir):
+def _codes_with_sides(spark, data_dir):
     from courtline.sources.feed import tag_feed_rows
 
     box = _t(spark, data_dir, "box_scores")
     tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
-    return games.games_with_sides(tagged)
+    rows = games.codes_with_sides(tagged)
+    return rows.where(F.col("home_team_code").isNotNull() & F.col("away_team_code").isNotNull())
 
 
 def one_sided_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games whose rows do not cover exactly their two sides."""
-    g = _games_with_sides(spark, data_dir)
+    rows = _codes_with_sides(spark, data_dir)
 
     def rows_where(pred):
-        return F.aggregate(F.filter("sides", pred), F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_rows"])
+        return F.sum(F.when(F.coalesce(pred, F.lit(False)), F.col("n_rows")).otherwise(0))
 
-    home = rows_where(lambda s: s["code"] == F.col("home_team_code"))
-    away = rows_where(lambda s: s["code"] == F.col("away_team_code"))
-    total = rows_where(lambda s: F.lit(True))
-    out = g.select("gameId", "home_team_code", "away_team_code", home.alias("home_rows"), away.alias("away_rows"),
-                   (total - home - away).alias("other_rows"))
+    home = F.col("teamTricode") == F.col("home_team_code")
+    away = F.col("teamTricode") == F.col("away_team_code")
+    out = rows.groupBy("gameId", "home_team_code", "away_team_code").agg(
+        rows_where(home).alias("home_rows"), rows_where(away).alias("away_rows"),
+        rows_where(~home & ~away | F.col("teamTricode").isNull()).alias("other_rows"),
+    )
     return out.where((F.col("home_rows") == 0) | (F.col("away_rows") == 0) | (F.col("other_rows") > 0))
 
 
 def matchup_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows whose code is neither side of their game, grouped per (game, code)."""
-    g = _games_with_sides(spark, data_dir)
+    rows = _codes_with_sides(spark, data_dir)
     aliases = _t(spark, data_dir, "team_aliases")
-    stray = g.select("gameId", "home_team_code", "away_team_code", F.explode("sides").alias("s")).where(
-        F.col("s.code").isNull()
-        | ~(F.col("s.code") == F.col("home_team_code")) & ~(F.col("s.code") == F.col("away_team_code"))
+    stray = rows.where(
+        F.col("teamTricode").isNull()
+        | ~(F.col("teamTricode") == F.col("home_team_code")) & ~(F.col("teamTricode") == F.col("away_team_code"))
     ).select(
-        "gameId", F.col("s.code").alias("teamTricode"), "home_team_code", "away_team_code",
-        F.col("s.n_rows").alias("n_rows"), F.coalesce(F.col("s.pts"), F.lit(0)).cast("bigint").alias("points"),
+        "gameId", "teamTricode", "home_team_code", "away_team_code", "n_rows",
+        F.coalesce(F.col("pts"), F.lit(0)).cast("bigint").alias("points"),
     )
     looked = with_lookup(stray, "teamTricode", "_c", aliases, ignore_case=True)
     looked = with_lookup(looked, "home_team_code", "_h", aliases, ignore_case=True)
