@@ -63,13 +63,11 @@ def side_totals(box: DataFrame) -> DataFrame:
     )
 
 
-def codes_with_sides(box: DataFrame) -> DataFrame:
-    """Per (gameId, code) totals with the game's first row and side codes on every row.
+def codes_with_sides(per_code: DataFrame) -> DataFrame:
+    """Per (gameId, code) totals (``side_totals``) with the game's first row and side codes.
 
-    Games whose sides cannot be told get null side codes. ``box`` is the tagged feed with
-    ``_ord``.
+    Games whose sides cannot be told get null side codes.
     """
-    per_code = side_totals(box)
     game = Window.partitionBy("gameId")
     coded = F.when(F.col("teamTricode").isNotNull(), F.struct(F.col("first.ord").alias("o"), F.col("teamTricode").alias("c")))
     staged = (
@@ -109,7 +107,12 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
     """
     require_columns(box, REQUIRED_BOX_COLUMNS + ["season_year", "source_file", "source_line"])
     tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
-    rows = codes_with_sides(tagged)
+    return games_from_code_totals(side_totals(tagged), aliases, keep_order)
+
+
+def games_from_code_totals(per_code: DataFrame, aliases: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Games from per (gameId, code) totals; the second half of ``box_scores_to_games``."""
+    rows = codes_with_sides(per_code)
     sums = rows.select(
         "*",
         _side_sum("pts", "home_team_code").alias("_hp"),
@@ -140,7 +143,11 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
 
 def prepare_box_games(box: DataFrame, aliases: DataFrame) -> DataFrame:
     """Games as cleaning sees them: parsed date, canonical names, ``raw_date`` and ``_ord`` kept."""
-    g = box_scores_to_games(box, aliases, keep_order=True)
+    return prepare_games_frame(box_scores_to_games(box, aliases, keep_order=True), aliases)
+
+
+def prepare_games_frame(g: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Parse the raw game date (kept as ``raw_date``) and canonicalise both team names."""
     g = with_game_date(g.withColumn("raw_date", F.col("game_date")), "raw_date", "game_date")
     return canonicalize(g, ["home_team", "away_team"], aliases)
 

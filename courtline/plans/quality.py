@@ -159,7 +159,7 @@ def _codes_with_sides(spark, data_dir):
 
     box = _t(spark, data_dir, "box_scores")
     tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
-    rows = games.codes_with_sides(tagged)
+    rows = games.codes_with_sides(games.side_totals(tagged))
     return rows.where(F.col("home_team_code").isNotNull() & F.col("away_team_code").isNotNull())
 
 

@@ -32,8 +32,9 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def read_latest(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    versions = committed_versions(spark, path)
+def read_latest(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (below ``before`` when given), or None."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
     if not versions:
         return None
     return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
@@ -48,11 +49,11 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, keys: list[st
     ignored because it has no ``_SUCCESS`` marker. ``version`` pins the folder name so that
     a replayed micro-batch overwrites its own earlier attempt.
     """
-    current = read_latest(spark, path, rows.schema)
-    merged_in = rows if current is None else current.unionByName(rows)
-    merged = last_per_key(merged_in, keys, order)
     versions = committed_versions(spark, path)
     nxt = version if version is not None else (versions[-1] + 1 if versions else 0)
+    current = read_latest(spark, path, rows.schema, before=nxt)
+    merged_in = rows if current is None else current.unionByName(rows)
+    merged = last_per_key(merged_in, keys, order)
     merged.write.mode("overwrite").parquet(f"{path}/v={nxt}")
     return spark.read.schema(rows.schema).parquet(f"{path}/v={nxt}")
 
