@@ -100,10 +100,12 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(_t(spark, data_dir, "player_gamelogs").select(F.lit("player_gamelogs").alias("source"),
                                                                     F.col("GAME_DATE").alias("raw")))
     )
-    labelled = with_game_date(raw, "raw", "_d", label_col="fmt")
+    # Raw values repeat massively; count them first and label each distinct value once.
+    counted = raw.groupBy("source", "raw").agg(F.count(F.lit(1)).alias("_n"))
+    labelled = with_game_date(counted, "raw", "_d", label_col="fmt")
     return labelled.groupBy("source", "fmt").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_ambiguous(F.col("raw"), F.col("fmt"))).alias("ambiguous"),
+        F.sum("_n").alias("n"),
+        F.sum(F.when(is_ambiguous(F.col("raw"), F.col("fmt")), F.col("_n")).otherwise(0)).alias("ambiguous"),
     )
 
 
