@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -26,11 +26,15 @@ def local_session(app: str = "courtline", cores: int | str = "*", shuffle_partit
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write intermediate tables and outputs below it. Only when the session names
-    none (a bare local session) is a fresh folder made and registered.
+    Jobs write intermediate tables and outputs below it. A local session that names none
+    gets a fresh folder; on a cluster that would be a disk only one machine sees, so a
+    missing setting is an error there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share (master is {master})")
         path = tempfile.mkdtemp(prefix="courtline-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
@@ -42,11 +46,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/courtline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can look at a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any store works."""
     jvm = spark.sparkContext._jvm
@@ -54,5 +53,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-__all__ = ["local_session", "shared_dir", "new_output_dir", "local_path", "exists", "os"]
