@@ -7,10 +7,23 @@ table: ``documents``, ``labels`` and ``benchmark``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, license_scan, sharding
+from courtline.llm import bpe, exact_dedup, license_scan, quality, sharding, toxicity
+from courtline.llm.common import lower_ascii
 from courtline.sources.tables import read_table
 
+#: Words that tell kinds of toxic language apart. The labels only mark toxic documents, so a toxic
+#: document belongs to a kind if it holds one of its words.
+TOXIC_KINDS = {
+    "insult": ["idiot", "moron", "stupid", "clown", "loser"],
+    "contempt": ["trash", "scum", "worthless", "pathetic", "disgusting"],
+}
+
+#: A document is of good quality from this score on, and toxic from that probability on.
+GOOD_QUALITY = 0.7
+TOXIC = 0.4
+
 
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
@@ -25,3 +38,50 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt over 24 shards of equal row counts."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=24)
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a row's labels are kept for testing: a quarter of the ids, by checksum."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def fit_quality(spark: SparkSession, data_dir: str) -> quality.Trees:
+    """The quality trees, fitted on labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, fit_quality(spark, data_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of two kinds of toxic language and of toxicity overall, for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropna()
+    words = lower_ascii(F.col("text"))
+    kinds = docs.join(labels.where("toxic = 1"), "doc_id").select("doc_id", *[
+        F.regexp_like(words, F.lit(rf"\b({'|'.join(listed)})\b")).cast("int").alias(kind)
+        for kind, listed in TOXIC_KINDS.items()
+    ]).groupBy("doc_id").agg(*[F.max(kind).alias(kind) for kind in TOXIC_KINDS])
+    labelled = labels.join(kinds, "doc_id", "left").fillna(0, [*TOXIC_KINDS])
+    chain = toxicity.fit_toxicity(docs, labelled, [*TOXIC_KINDS, "toxic"])
+    scored = toxicity.score_toxicity(docs, chain)
+    return scored.select("doc_id", held_out().alias("held_out"), *[f"p_{c}" for c in chain.categories],
+                         (F.col("p_toxic") >= TOXIC).alias("flagged"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text encoded to token ids and decoded again, as counts and digests."""
+    vocabulary = bpe.read_vocabulary()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, vocabulary).select("doc_id", "token_ids")
+    return bpe.decode_texts(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
