@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import bpe, exact_dedup, license_scan, quality, sharding, toxicity
-from courtline.llm.common import lower_ascii
+from courtline.llm import bpe, decontamination, exact_dedup, license_scan, quality, sharding, toxicity, training_order
+from courtline.llm.common import lower_ascii, write_shared
+from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
 
 #: Words that tell kinds of toxic language apart. The labels only mark toxic documents, so a toxic
@@ -85,3 +86,15 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def write_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order; the shards go to a new shared folder."""
+    folder = new_output_dir(spark, "training-order")
+    return training_order.write_training_order(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(), folder)
+
+
+def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, word for word or slightly edited."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_benchmark_copies(docs, benchmark)
