@@ -63,13 +63,15 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of two kinds of toxic language and of toxicity overall, for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropna()
+    sample = (
+        read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropna()
+        .orderBy(F.xxhash64("doc_id"), "toxic").limit(toxicity.SAMPLE_ROWS)
+    )
     words = lower_ascii(F.col("text"))
-    kinds = docs.join(labels.where("toxic = 1"), "doc_id").select("doc_id", *[
-        F.regexp_like(words, F.lit(rf"\b({'|'.join(listed)})\b")).cast("int").alias(kind)
+    labelled = write_shared(docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", *[
+        (F.regexp_like(words, F.lit(rf"\b({'|'.join(listed)})\b")) & (F.col("toxic") == 1)).cast("int").alias(kind)
         for kind, listed in TOXIC_KINDS.items()
-    ]).groupBy("doc_id").agg(*[F.max(kind).alias(kind) for kind in TOXIC_KINDS])
-    labelled = labels.join(kinds, "doc_id", "left").fillna(0, [*TOXIC_KINDS])
+    ]).fillna(0), "toxic-kinds")
     chain = toxicity.fit_toxicity(docs, labelled, [*TOXIC_KINDS, "toxic"])
     scored = toxicity.score_toxicity(docs, chain)
     return scored.select("doc_id", held_out().alias("held_out"), *[f"p_{c}" for c in chain.categories],
