@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import bpe, decontamination, exact_dedup, license_scan, quality, sharding, toxicity, training_order
+from courtline.llm import bpe, decontamination, exact_dedup, license_scan, near_dedup, quality, sharding, toxicity, training_order
 from courtline.llm.common import lower_ascii, write_shared
 from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
@@ -100,3 +100,8 @@ def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, word for word or slightly edited."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_benchmark_copies(docs, benchmark)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=2).drop("text_hash")
