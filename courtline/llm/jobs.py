@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import bpe, decontamination, exact_dedup, license_scan, near_dedup, quality, sharding, toxicity, training_order
+from courtline.llm import bpe, decontamination, exact_dedup, license_scan, near_dedup, quality, sharding, suffix_dedup, toxicity, training_order
 from courtline.llm.common import lower_ascii, write_shared
 from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
@@ -105,3 +105,8 @@ def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=2).drop("text_hash")
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents")).drop("kept")
