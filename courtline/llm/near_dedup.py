@@ -167,7 +167,10 @@ def _plausible_links(classes: DataFrame) -> DataFrame:
                 near = estimate(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) >= PLAUSIBLE
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    return hubs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a binary, b binary")
+    near = hubs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a binary, b binary")
+    # A class has BANDS hubs at most. Tying all of them to the smallest connects the same with far fewer links.
+    stars = write_shared(near.groupBy("a").agg(F.min("b").alias("b"), F.collect_set("b").alias("hubs")), "hubs")
+    return stars.select("a", "b").unionByName(stars.select(F.explode("hubs").alias("a"), "b").where("a != b").distinct())
 
 
 def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
