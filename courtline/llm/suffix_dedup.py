@@ -29,8 +29,11 @@ WINDOW, GRAM = 400, 64
 #: Bits of the anchor filter, 16 MB whatever the input. In a corpus of many more anchors it lets more runs pass.
 SLOTS = 1 << 27
 
+#: Text bytes worked on at a time; each takes some 100 bytes of memory.
+PIECE = 1 << 20
+
 #: Runs that are sorted together, on average.
-SORT_RUNS = 4000
+SORT_RUNS = 2000
 
 
 def anchor_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ def _anchor_filter(rows: DataFrame) -> np.ndarray:
     """A bit for each slot that at least two anchors hit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in small_pieces(batches, "text"):
+        for piece in small_pieces(batches, "text", PIECE):
             texts = Texts(text_bytes(piece, "text"), lower=False)
             _, _, anchor = anchor_runs(texts)
             slots, count = np.unique(texts.hashes(anchor, anchor + GRAM) % np.uint64(SLOTS), return_counts=True)
@@ -108,7 +111,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(_anchor_filter(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in small_pieces(batches, "text"):
+        for piece in small_pieces(batches, "text", PIECE):
             texts = Texts(text_bytes(piece, "text"), lower=False)
             first, last, anchor = anchor_runs(texts)
             hashes = texts.hashes(anchor, anchor + GRAM)
@@ -160,7 +163,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     spans = repeated_spans(rows).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in small_pieces(batches, "text"):
+        for piece in small_pieces(batches, "text", PIECE):
             texts, removed, n_spans, kept = text_bytes(piece, "text"), [], [], []
             for content, found in zip(texts, piece.column(2).to_pylist(), strict=True):
                 at, parts, ranges = 0, [], 0
