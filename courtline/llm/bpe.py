@@ -29,9 +29,6 @@ RUNS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Runs of more characters are encoded by pieces of this size.
 PIECE_CHARS = 2048
 
-#: A text with a stretch of this many characters between white space may hold such a run.
-LONG_STRETCH = regex.compile(r"\S{%d}|\s{%d}" % (PIECE_CHARS, PIECE_CHARS))
-
 _codecs: dict[int, Codec] = {}
 
 
@@ -62,7 +59,8 @@ class Codec:
         self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if not LONG_STRETCH.search(text):
+        words = [len(word) for word in text.split()]
+        if max(words, default=0) < PIECE_CHARS and len(text) - sum(words) - len(words) < PIECE_CHARS:  # no long run
             return self.codec.encode(text, allowed_special="all")
         ids, at = [], 0
         for found in self.special.finditer(text) if self.special else ():
