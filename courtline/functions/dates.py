@@ -77,11 +77,6 @@ def _label_of_clean(text: Column, formats=None) -> Column:
     return F.when(text.isNull(), F.lit("null")).otherwise(label)
 
 
-def date_format_label(raw: Column, formats=None) -> Column:
-    """Label of the format that parsed the value; ``null`` for missing, ``none`` for no match."""
-    return _label_of_clean(clean_token(raw), formats)
-
-
 def is_ambiguous(raw: Column, label: Column) -> Column:
     """Month-first parse whose day and month could be swapped (both at most 12, different)."""
     text = clean_token(raw)

@@ -10,7 +10,7 @@ and former names. Two lookups exist:
   name is also an alias of itself, applying it twice equals applying it once.
 
 The dictionary is joined, never collected: it is a DataFrame that is broadcast only when
-its size has been checked (see ``courtline.operators.joins.broadcast_if_small``).
+Spark knows it to be small.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.text import strip_ws
-from courtline.operators.joins import broadcast_if_small
 
 
 def code_lookup(aliases: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def code_lookup(aliases: DataFrame) -> DataFrame:
     lk = aliases.where(F.col("alias").isNotNull()).groupBy(F.col("alias").alias("_alias")).agg(
         F.min("canonical").alias("_name")
     )
-    return broadcast_if_small(lk)
+    return lk
 
 
 def canonical_lookup(aliases: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def canonical_lookup(aliases: DataFrame) -> DataFrame:
     lk = aliases.where(F.col("alias").isNotNull()).groupBy(F.lower("alias").alias("_alias")).agg(
         F.min("canonical").alias("_name")
     )
-    return broadcast_if_small(lk)
+    return lk
 
 
 def _apply(df: DataFrame, cols: list[str], lookup: DataFrame, ignore_case: bool) -> DataFrame:

@@ -18,8 +18,3 @@ def clean_token(c: Column) -> Column:
     """Strip white space and surrounding double quotes; null tokens and empty become null."""
     t = F.regexp_replace(c, r'^[\s"]+|[\s"]+$', "")
     return F.when(t.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN is not a value here: turn it into null (non-floating columns pass through)."""
-    return F.when(~F.isnan(c), c)

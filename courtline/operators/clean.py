@@ -67,22 +67,21 @@ def rule_counts(games: DataFrame, source: str, keys: list[str] = DEDUPE_KEYS,
 
     Duplicates are counted as valid rows minus distinct valid keys, so no join is needed.
     """
-    flagged = games.withColumn("_r", _rule(games, lo, hi)).withColumn("_src", F.lit(source))
-    counts = flagged.groupBy("_src").agg(
+    flagged = games.withColumn("_r", _rule(games, lo, hi))
+    # Aggregates without a key, so a source without rows is counted too.
+    counts = flagged.agg(
         F.count(F.lit(1)).alias("rows_before"),
         *[F.count_if(F.col("_r") == r).alias(r) for r in RULES[:-1]],
         F.count_if(F.col("_r").isNull()).alias("_valid"),
     )
     kept = (
         flagged.where(F.col("_r").isNull())
-        .groupBy("_src", *keys)
+        .groupBy(*keys)
         .agg(F.lit(1).alias("_one"))
-        .groupBy("_src")
         .agg(F.count(F.lit(1)).alias("rows_after"))
     )
     return (
-        counts.join(kept, "_src", "left")
-        .fillna(0, subset=["rows_after"])
+        counts.withColumn("_src", F.lit(source)).join(kept.withColumn("_src", F.lit(source)), "_src")
         .select(
             F.col("_src").alias("source"),
             "rows_before",

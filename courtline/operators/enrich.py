@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import canonicalize
-from courtline.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -62,13 +61,8 @@ def attach_sides(games: DataFrame, dim: DataFrame, family: Family, aliases: Data
     """Left-join the dimension to both sides of every game under the family's prefixes."""
     carried = carried_columns(dim, family)
     keyed = canonicalize(dim, [family.key], aliases).select(F.col(family.key).alias("_team"), *carried)
-    keyed = broadcast_if_small(keyed)
     out = games
     for side_col, prefix in ((home_col, family.home_prefix), (away_col, family.away_prefix)):
         side = keyed.select(F.col("_team").alias("_k"), *[F.col(c).alias(prefix + c) for c in carried])
         out = out.join(side, out[side_col] == side["_k"], "left").drop("_k")
     return out
-
-
-def family_columns(df: DataFrame, prefix: str) -> list[str]:
-    return [c for c in df.columns if c.startswith(prefix) and c not in ("home_team_code", "away_team_code")]

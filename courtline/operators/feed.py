@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import with_game_date
 from courtline.functions.names import canonicalize
-from courtline.operators.clean import clean_games, quarantine, rule_counts
+from courtline.operators.clean import clean_games, rule_counts
 from courtline.operators.games import GAME_COLUMNS
 from courtline.operators.joins import last_per_key
 
@@ -53,9 +53,5 @@ def append_extra_games(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return clean_games(g, feed_order_cols()).select(*GAME_COLUMNS, *FEED_CARRIED)
 
 
-def quarantine_feed(feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    return quarantine(prepare_feed_games(latest_versions(feed), aliases), "id", feed_order_cols())
-
-
 def feed_rule_counts(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return rule_counts(prepare_feed_games(latest_versions(feed), aliases), "feed")

@@ -22,7 +22,7 @@ from courtline.functions.ids import game_key, surrogate_id
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize, lookup_codes
 from courtline.functions.text import strip_ws
-from courtline.sources.feed import feed_order, tag_feed_rows
+from courtline.sources.feed import feed_order, tag_all_rows
 
 GAME_COLUMNS = [
     "gameId", "game_date", "season_year", "home_team", "away_team", "home_team_code",
@@ -106,7 +106,7 @@ def box_scores_to_games(box: DataFrame, aliases: DataFrame, keep_order: bool = F
     codes. With ``keep_order`` the first row's feed position stays as ``_ord``.
     """
     require_columns(box, REQUIRED_BOX_COLUMNS + ["season_year", "source_file", "source_line"])
-    tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
+    tagged = tag_all_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
     return games_from_code_totals(side_totals(tagged), aliases, keep_order)
 
 

@@ -5,36 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast. Dimensions here are team-sized; the
-# bound keeps a broadcast far below executor memory even for wide rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-_ROW_COUNTS: dict[int, int] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger inputs stay a shuffle join.
-
-    Counts are remembered per plan (semantic hash) for the life of the process: the count
-    only steers the join strategy, never the result, so a stale count cannot change output.
-    """
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    A large table already arrives in many splits and is returned as is; a table stored in
-    fewer splits than there are cores (one big file, few row groups) is repartitioned
-    round-robin so regular-expression parsing does not run in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key in the given order (null keys group together).

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import documents as D
 from courtline.operators import html as H
-from courtline.operators.joins import last_per_key, spread
+from courtline.operators.joins import last_per_key
 from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
 
@@ -61,7 +61,7 @@ TEAM_STATS_HEADERS = {
 def _t(spark, d, name):
     t = read_table(spark, d, name)
     # Pages and report text are parsed with regular expressions row by row.
-    return spread(t) if name in ("web_pages", "report_text") else t
+    return t
 
 
 def classify_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from courtline.functions.names import canonicalize, with_lookup
 from courtline.functions.text import strip_ws
 from courtline.operators import feed, games, profile, validate
 from courtline.operators.clean import rule_counts
-from courtline.operators.joins import broadcast_if_small
 from courtline.plans.games import (
     _team_name_values,
     build_master_games,
@@ -125,7 +124,7 @@ def alias_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     selfmap = a.where(F.col("alias") == F.col("canonical")).select(F.col("canonical").alias("_c")).distinct()
     canon = a.groupBy(F.col("canonical").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    not_self = canon.join(broadcast_if_small(selfmap), canon["value"] == selfmap["_c"], "left_anti").select(
+    not_self = canon.join(selfmap, canon["value"] == selfmap["_c"], "left_anti").select(
         F.lit("not_self").alias("problem"), "value", "n"
     )
     repeat = (
@@ -157,10 +156,10 @@ def duplicate_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _codes_with_sides(spark, data_dir):
-    from courtline.sources.feed import tag_feed_rows
+    from courtline.sources.feed import tag_all_rows
 
     box = _t(spark, data_dir, "box_scores")
-    tagged = tag_feed_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
+    tagged = tag_all_rows(box).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
     rows = games.codes_with_sides(games.side_totals(tagged))
     return rows.where(F.col("home_team_code").isNotNull() & F.col("away_team_code").isNotNull())
 

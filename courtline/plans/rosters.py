@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.matchups import parse_matchup
-from courtline.operators.joins import broadcast_if_small
 from courtline.session import new_output_dir
 from courtline.sources.sinks import read_csv, write_csv
 from courtline.sources.tables import read_table
@@ -26,13 +25,13 @@ def roster_logs(rosters: DataFrame, logs: DataFrame, franchises: DataFrame, seas
     """
     r = rosters.where(F.col("season") == season)
     if team_ids is None:
-        fr_ids = broadcast_if_small(franchises.select(F.col("team_id").alias("TEAM_ID")).distinct())
+        fr_ids = franchises.select(F.col("team_id").alias("TEAM_ID")).distinct()
         r = r.join(fr_ids, "TEAM_ID", "left_semi")
     else:
         r = r.where(F.col("TEAM_ID").isin(list(team_ids)))
     r = r.select("PLAYER_ID", "season", "TEAM_ID")
     stamped = logs.where(F.col("season") == season).join(r, ["PLAYER_ID", "season"], "inner")
-    abbr = broadcast_if_small(franchises.select(F.col("team_id").alias("TEAM_ID"), F.col("abbreviation").alias("team_abbr")))
+    abbr = franchises.select(F.col("team_id").alias("TEAM_ID"), F.col("abbreviation").alias("team_abbr"))
     return stamped.join(abbr, "TEAM_ID", "left").select(*LOG_COLUMNS, "TEAM_ID", "team_abbr")
 
 
@@ -47,9 +46,11 @@ def write_gamelogs_by_team(spark: SparkSession, data_dir: str, season: str = "20
     """Write a season's stamped logs combined or one folder per team; return what was written.
 
     Per-team output is ``partitionBy(season, team_abbr)``: a team without rows gets no folder
-    and an empty season writes nothing but the commit marker.
+    and an empty season writes nothing.
     """
     logs = roster_gamelogs(spark, data_dir, season)
+    if logs.isEmpty():
+        return logs
     out_dir = out_dir or new_output_dir(spark, "gamelogs")
     tag = season.replace("-", "")
     if combined:

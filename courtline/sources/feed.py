@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,8 @@ def season_type_of(source_file: Column) -> Column:
 
 def feed_order(source_file: Column, source_line: Column) -> Column:
     """A long that sorts rows in delivery order: file rank first, then line number."""
-    return F.shiftleft(file_rank(source_file).cast("bigint"), _LINE_BITS) + source_line.cast("bigint")
+    rank = F.coalesce(file_rank(source_file), F.lit(len(FEED_FILES)))  # files not known yet come last
+    return F.shiftleft(rank.cast("bigint"), _LINE_BITS) + source_line.cast("bigint")
 
 
 def tag_feed_rows(box: DataFrame) -> DataFrame:
@@ -53,18 +53,12 @@ def tag_feed_rows(box: DataFrame) -> DataFrame:
     )
 
 
+def tag_all_rows(box: DataFrame) -> DataFrame:
+    """All rows with ``season_type``: 'playoff' for the playoff file, 'regular' for any other."""
+    return box.withColumn("season_type", F.coalesce(season_type_of(F.col("source_file")), F.lit("regular")))
+
+
 def require_any_part(box: DataFrame, names: list[str]) -> None:
     """Fail when none of the named files delivered a row (stops at the first row found)."""
     if box.where(F.col("source_file").isin(names)).limit(1).count() == 0:
         raise FileNotFoundError(f"none of the box-score files is present: {', '.join(names)}")
-
-
-def union_parts(parts: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Union separately read part files by column name, tagging each with its season type.
-
-    Columns missing from a part are null-filled; column order in each file does not matter.
-    """
-    if not parts:
-        raise FileNotFoundError("no box-score part was found")
-    tagged = [df.withColumn("season_type", F.lit(tag)) for df, tag in parts]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)

@@ -12,7 +12,7 @@ from courtline.operators.documents import REPORT_MARKER, report_time
 from courtline.operators.history import append_new_reports, read_history
 from courtline.operators.joins import last_per_key
 from courtline.session import new_output_dir
-from courtline.sources.feed import feed_order, tag_feed_rows
+from courtline.sources.feed import feed_order, tag_all_rows
 from courtline.sources.sinks import read_latest, upsert_latest
 from courtline.streaming.common import run_batches, stream_path
 
@@ -49,7 +49,7 @@ def box_games_rollup(spark: SparkSession, source: str, schema, aliases: DataFram
     codes_dir, games_dir = f"{sink}/codes", f"{sink}/games"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_feed_rows(batch).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
+        tagged = tag_all_rows(batch).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
         part = G.side_totals(tagged)
         prev = read_latest(spark, codes_dir, part.schema, before=batch_id)
         merged = part if prev is None else prev.unionByName(part)

@@ -40,7 +40,8 @@ def test_rollup_rules(spark):
     ]
     box = spark.createDataFrame(rows, BOX)
     got = {r.gameId: r for r in box_scores_to_games(box, _aliases(spark)).collect()}
-    assert set(got) == {1, 2}
+    assert set(got) == {1, 2, 4}
+    assert got[4].season_type == "regular"  # from a file that no list names
     g1 = got[1]
     # The earliest row (line 2) gives date and matchup: home AAA, away BBB.
     assert (g1.game_date, g1.matchup, g1.home_team_code, g1.away_team_code) == ("2015-03-03", "AAA vs. BBB", "AAA", "BBB")
@@ -107,3 +108,8 @@ def test_global_position_is_dense_and_ordered(spark):
     expected = [i for i, _ in sorted(data, key=lambda t: (t[1] is None, t[1] if t[1] is not None else 0, t[0]))]
     assert by_pos == expected
     assert sorted(r.position for r in out) == list(range(1, 501))
+
+
+def test_an_empty_source_keeps_its_audit_row(spark):
+    got = rule_counts(_games(spark, []), "none yet").collect()
+    assert [(r.source, r.rows_before, r.duplicate, r.rows_after) for r in got] == [("none yet", 0, 0, 0)]
