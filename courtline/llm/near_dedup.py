@@ -91,20 +91,19 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 
 
 def exact_links(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets that reach the similarity, as few as connect what belongs together."""
+    """For sets that links of this similarity connect: the first of them, paired with each other one.
+
+    Such stars connect the same sets as the links themselves, but no chain has to be followed later.
+    """
     first, root = np.cumsum(sizes) - sizes, np.arange(len(sizes))
     values, inside = np.unique(hashes, return_inverse=True)
-    links = []
     for k in range(len(sizes) - 1):
         own = np.zeros(len(values), bool)
         own[inside[first[k] : first[k] + sizes[k]]] = True
         shared = np.add.reduceat(own[inside], first, dtype=np.int64)
-        near = 100 * shared >= percent * (sizes + sizes[k] - shared)
-        for other in np.flatnonzero(near & (root != root[k])):
-            if root[other] != root[k]:
-                links.append((k, int(other)))
-                root[root == root[other]] = root[k]
-    return links
+        near = np.unique(root[100 * shared >= percent * (sizes + sizes[k] - shared)])
+        root[np.isin(root, near)] = near[0]
+    return [(int(r), k) for k, r in enumerate(root) if r != k]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -177,6 +176,7 @@ def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
     """Exact links inside each (cluster, tile, part) group of sets."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("set")
         ids = table["set"].to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         links = exact_links(np.concatenate(sets), np.array([len(s) for s in sets]), percent)
