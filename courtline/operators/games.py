@@ -45,22 +45,25 @@ def _z(c: str):
 def side_totals(box: DataFrame) -> DataFrame:
     """Per (gameId, teamTricode): first row, rows, points (null if all null) and rebuilt points.
 
-    ``box`` must carry ``_ord`` (feed order) and ``season_type``.
+    ``box`` must carry ``_ord`` (feed order) and ``season_type``. The feed is first reduced per distinct
+    text, with numbers only to keep, so that Spark hashes it and never sorts it. The first row is then
+    found among those few.
     """
-    first = F.struct(
-        F.col("_ord").alias("ord"), "game_date", "season_year", "matchup", "season_type"
-    )
+    texts = ["game_date", "season_year", "matchup", "season_type"]
     rebuilt = 2 * _z("fieldGoalsMade") + _z("threePointersMade") + _z("freeThrowsMade")
-    return (
+    reduced = (
         box.where(F.col("gameId").isNotNull())
-        .groupBy("gameId", "teamTricode")
+        .groupBy("gameId", "teamTricode", *texts)
         .agg(
-            F.min(first).alias("first"),
+            F.min("_ord").alias("ord"),
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("points").alias("pts"),
             F.sum(rebuilt).alias("rebuilt"),
         )
     )
+    return reduced.groupBy("gameId", "teamTricode").agg(
+        F.min(F.struct("ord", *texts)).alias("first"), *[F.sum(c).alias(c) for c in ("n_rows", "pts", "rebuilt")]
+    )
 
 
 def codes_with_sides(per_code: DataFrame) -> DataFrame:

@@ -18,15 +18,9 @@ ROW_RULES = [
 
 
 def flag_box_rows(box: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every distinct feed row with its copy count ``_n`` and the list of rules it breaks.
-
-    Identical copies are grouped first (a partial aggregation), so a row delivered many
-    times is checked once; ``reasons`` is empty for clean rows.
-    """
+    """Every feed row with the list of rules it breaks, empty for clean rows; checked in the scan."""
     require_columns(box, REQUIRED_BOX_COLUMNS)
-    cols = box.columns
-    distinct_rows = box.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    known = with_lookup(distinct_rows, "teamTricode", "_known", aliases, ignore_case=False)
+    known = with_lookup(box, "teamTricode", "_known", aliases, ignore_case=False)
     known = with_game_date(known, "game_date", "_parsed_date")
     checks = [
         F.col("gameId").isNull(),
@@ -46,17 +40,20 @@ def flag_box_rows(box: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def invalid_box_rows(flagged: DataFrame) -> DataFrame:
-    """One row per broken feed row, copies numbered 1..n by ``rn``."""
-    bad = flagged.where(F.size("reasons") > 0)
+    """One row per broken feed row, copies numbered 1..n by ``rn``.
+
+    Only broken rows are shuffled, and copies of a line are counted before they are.
+    """
+    line = ["source_file", "source_line", "gameId", "personId", "reasons"]
+    bad = flagged.where(F.size("reasons") > 0).groupBy(*line).agg(F.count(F.lit(1)).alias("_n"))
     return bad.withColumn("rn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n")))).select(
         "source_file", "source_line", "rn", "gameId", "personId", "reasons"
     )
 
 
 def valid_box_rows(flagged: DataFrame, cols: list[str]) -> DataFrame:
-    """The rows breaking no rule, with their copies restored."""
-    ok = flagged.where(F.size("reasons") == 0)
-    return ok.withColumn("_rn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n")))).select(*cols)
+    """The rows breaking no rule, unchanged."""
+    return flagged.where(F.size("reasons") == 0).select(*cols)
 
 
 def reconstructed_score_mismatch(box: DataFrame) -> DataFrame:
@@ -73,9 +70,12 @@ def reconstructed_score_mismatch(box: DataFrame) -> DataFrame:
 
 
 def duplicate_player_rows(box: DataFrame) -> DataFrame:
-    """Players listed more than once in a game, with how many distinct rows the copies form."""
+    """Players listed more than once in a game, with how many distinct rows the copies form.
+
+    A row is told by its file and line: rows that share both are one delivery, repeated.
+    """
     rows = box.where(F.col("gameId").isNotNull() & F.col("personId").isNotNull())
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = rows.groupBy("gameId", "personId", "source_file", "source_line").agg(F.count(F.lit(1)).alias("_n"))
     per_player = per_row.groupBy("gameId", "personId").agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.operators import ratings
-from courtline.plans.games import build_master_games, clean_box_games
+from courtline.operators import form, players, ratings
+from courtline.operators.clean import DEDUPE_KEYS
+from courtline.operators.joins import first_per_key
+from courtline.plans.documents import TEAM_STATS_HEADERS, team_stats_rows
+from courtline.plans.games import append_extra_games, attach_team_figures, clean_box_games, dedupe_cross_source_games
 from courtline.session import shared_dir
 from courtline.sources.tables import read_table
 
@@ -25,6 +28,23 @@ def simple_rating_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.simple_rating_system(clean_box_games(spark, data_dir))
 
 
+def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season averages and shooting percentages of every player."""
+    return players.season_stats(read_table(spark, data_dir, "box_scores"))
+
+
+def pregame_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record, margins and rest of both sides as known before the day of each game."""
+    return form.pregame_form(dedupe_cross_source_games(spark, data_dir))
+
+
+def join_team_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current feed games with the team figures published last before their day."""
+    games = append_extra_games(spark, data_dir).select("id", "game_date", "home_team", "away_team", "home_score", "away_score")
+    columns = [name for name, _ in TEAM_STATS_HEADERS.values() if name not in ("rank", "team")]
+    return form.attach_latest_before(games, team_stats_rows(spark, data_dir), read_table(spark, data_dir, "team_aliases"), columns)
+
+
 def approx_distinct_players_by_season(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per season (relative std. error ``rsd``)."""
     box = read_table(spark, data_dir, "box_scores")
@@ -60,7 +80,11 @@ def approx_top_team_codes(spark: SparkSession, data_dir: str, share: float = 0.0
 
 
 def _model_frame(spark: SparkSession, data_dir: str):
-    master = build_master_games(spark, data_dir)
+    """One row per game: the master's figures of both sides, and their form before the game."""
+    games = dedupe_cross_source_games(spark, data_dir)
+    # A team that a figures table lists twice doubles its games; one of each stays.
+    master = first_per_key(attach_team_figures(spark, data_dir, games), DEDUPE_KEYS, [])
+    master = master.join(form.pregame_form(games), DEDUPE_KEYS)
     numeric = [c for c, t in master.dtypes
                if t in ("double", "bigint", "int") and c.startswith(("home_", "away_"))
                and c not in ("home_score", "away_score")]

@@ -158,7 +158,8 @@ def _scrape(pages: DataFrame, path_prefix: str, key_header: str, headers: dict,
         if typ == "string":
             cols.append(v.alias(name))
         elif typ == "bigint":
-            cols.append(F.coalesce(v.try_cast("bigint"), v.try_cast("double").try_cast("bigint")).alias(name))
+            number = v.try_cast("double")
+            cols.append(F.when(number == F.floor(number), number.try_cast("bigint")).alias(name))  # 12.7 is no count
         else:
             cols.append(v.try_cast("double").alias(name))
     return rows.select("page_id", "row_no", *keep, *cols)
@@ -175,10 +176,16 @@ def scrape_referee_stats(spark: SparkSession, data_dir: str, out_dir: str | None
 def scrape_team_stats_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed team-statistics rows per landed page, with the page's fetch time as snapshot time.
 
-    Each scrape is written as its own snapshot table, partitioned by snapshot time.
+    Each snapshot time is written to a folder of its own.
     """
-    pages = _t(spark, data_dir, "web_pages").withColumn("snapshot_at", F.col("fetched_at"))
-    out = _scrape(pages, "/team-stats", "TEAM", TEAM_STATS_HEADERS, ["snapshot_at"])
+    out = team_stats_rows(spark, data_dir)
     out_dir = out_dir or new_output_dir(spark, "team_stats_snapshots")
-    out.write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(out.schema).parquet(out_dir)
+    folder = F.date_format("snapshot_at", "yyyy-MM-dd_HH-mm-ss").alias("snapshot")
+    out.select("*", folder).write.mode("overwrite").partitionBy("snapshot").parquet(out_dir)
+    return spark.read.schema(out.schema).parquet(out_dir).select(*out.columns)
+
+
+def team_stats_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of all landed team-statistics pages, not written."""
+    pages = _t(spark, data_dir, "web_pages").withColumn("snapshot_at", F.col("fetched_at"))
+    return _scrape(pages, "/team-stats", "TEAM", TEAM_STATS_HEADERS, ["snapshot_at"])

@@ -202,8 +202,12 @@ def dedupe_cross_source_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master: all source games with team, rest and schedule figures for both sides."""
-    m = all_source_games(spark, data_dir)
-    m = _attach(spark, data_dir, m, "team_stats", enrich.TEAM_STATS)
+    return attach_team_figures(spark, data_dir, all_source_games(spark, data_dir))
+
+
+def attach_team_figures(spark: SparkSession, data_dir: str, games: DataFrame) -> DataFrame:
+    """Games with the team, rest and schedule figures of both sides."""
+    m = _attach(spark, data_dir, games, "team_stats", enrich.TEAM_STATS)
     m = _attach(spark, data_dir, m, "rest_stats", enrich.REST_STATS)
     return _attach(spark, data_dir, m, "schedule_rest", enrich.SCHEDULE_REST)
 

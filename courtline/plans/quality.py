@@ -139,10 +139,8 @@ def validate_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     box = _t(spark, data_dir, "box_scores")
     flagged = validate.flag_box_rows(box, _t(spark, data_dir, "team_aliases"))
     out_dir = out_dir or new_output_dir(spark, "box_score_validation")
-    flagged.write.mode("overwrite").parquet(out_dir + "/flagged")
-    written = spark.read.schema(flagged.schema).parquet(out_dir + "/flagged")
-    validate.valid_box_rows(written, box.columns).write.mode("overwrite").parquet(out_dir + "/passed")
-    bad = validate.invalid_box_rows(written)
+    validate.valid_box_rows(flagged, box.columns).write.mode("overwrite").parquet(out_dir + "/passed")
+    bad = validate.invalid_box_rows(flagged)
     bad.write.mode("overwrite").parquet(out_dir + "/quarantined")
     return spark.read.schema(bad.schema).parquet(out_dir + "/quarantined")
 

@@ -36,7 +36,7 @@ def _pages(spark):
 
 def test_line_kinds(spark):
     got = {(r.page_no, r.line_no): r.kind for r in classify_report_lines(_pages(spark)).collect()}
-    assert got[(1, 1)] == "game" or got[(1, 1)] == "other"
+    assert got[(1, 1)] == "other"
     assert got[(1, 2)] == "game" and got[(1, 3)] == "team" and got[(1, 4)] == "player"
     assert got[(1, 8)] == "other" and got[(2, 2)] == "game" and got[(2, 3)] == "other"
 
