@@ -211,6 +211,23 @@ def report_time(stamp: Column) -> Column:
     return F.when(stamp.rlike(m), ts)
 
 
+#: What is kept of a player's newest entry.
+STATUS_COLUMNS = ["player_name", "doc_id", "report_time", "game", "team", "status", "reason"]
+
+
+def timed_entries(entries: DataFrame, pages: DataFrame) -> DataFrame:
+    """Entries with the time of their report, which stands in its address (one address per document)."""
+    docs = pages.groupBy("doc_id").agg(F.min("report_url").alias("report_url"))
+    stamp = F.replace(F.get(F.split(F.col("report_url"), REPORT_MARKER, -1), 1), F.lit(".pdf"), F.lit(""))
+    times = docs.select("doc_id", report_time(stamp).alias("report_time"))
+    return entries.join(times, "doc_id").select(*STATUS_COLUMNS, "entry_no")
+
+
+def status_order() -> list[Column]:
+    """Order of a player's entries: newer reports later, reports without a time first."""
+    return [F.col("report_time").isNotNull(), F.col("report_time"), F.col("doc_id"), F.col("entry_no")]
+
+
 def report_links(pages: DataFrame, host: str = REPORT_HOST) -> DataFrame:
     """Injury-report file links of each page in document order, with address and report time."""
     hrefs = pages.select(

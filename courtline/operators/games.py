@@ -42,8 +42,8 @@ def _z(c: str):
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def side_totals(box: DataFrame) -> DataFrame:
-    """Per (gameId, teamTricode): first row, rows, points (null if all null) and rebuilt points.
+def side_totals(box: DataFrame, *also: str) -> DataFrame:
+    """Per (gameId, teamTricode, *also): first row, rows, points (null if all null) and rebuilt points.
 
     ``box`` must carry ``_ord`` (feed order) and ``season_type``. The feed is first reduced per distinct
     text, with numbers only to keep, so that Spark hashes it and never sorts it. The first row is then
@@ -53,7 +53,7 @@ def side_totals(box: DataFrame) -> DataFrame:
     rebuilt = 2 * _z("fieldGoalsMade") + _z("threePointersMade") + _z("freeThrowsMade")
     reduced = (
         box.where(F.col("gameId").isNotNull())
-        .groupBy("gameId", "teamTricode", *texts)
+        .groupBy("gameId", "teamTricode", *also, *texts)
         .agg(
             F.min("_ord").alias("ord"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -61,8 +61,13 @@ def side_totals(box: DataFrame) -> DataFrame:
             F.sum(rebuilt).alias("rebuilt"),
         )
     )
-    return reduced.groupBy("gameId", "teamTricode").agg(
-        F.min(F.struct("ord", *texts)).alias("first"), *[F.sum(c).alias(c) for c in ("n_rows", "pts", "rebuilt")]
+    return sum_totals(reduced.withColumn("first", F.struct("ord", *texts)), *also)
+
+
+def sum_totals(parts: DataFrame, *also: str) -> DataFrame:
+    """Add up totals of parts of the feed, as ``side_totals`` gives them."""
+    return parts.groupBy("gameId", "teamTricode", *also).agg(
+        F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("n_rows", "pts", "rebuilt")]
     )
 
 

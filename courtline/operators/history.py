@@ -14,12 +14,14 @@ the ledger and keeps each (doc_id, entry_no) once.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.documents import parse_spaced
 from courtline.session import exists
+from courtline.sources.sinks import read_log
 
 ENTRY_SCHEMA = (
     "doc_id bigint, entry_no bigint, game string, team string, player_name string, status string, reason string"
@@ -56,19 +58,28 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return entries.join(first_run, ["doc_id", "run"], "inner").select(*[c.split()[0] for c in ENTRY_SCHEMA.split(", ")])
 
 
-def append_new_reports(spark: SparkSession, pages: DataFrame, path: str, unfooted_complete: bool = True) -> int:
-    """Add the complete, not yet recorded documents of ``pages`` to the history; return how many."""
-    done = (
-        spark.read.schema(LEDGER_SCHEMA + ", run string").parquet(f"{path}/ledger").select("doc_id")
-        if exists(spark, f"{path}/ledger")
-        else spark.createDataFrame([], LEDGER_SCHEMA)
-    )
-    new_docs = complete_documents(pages, unfooted_complete).join(done, "doc_id", "left_anti")
+def recorded_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ``doc_id`` of every document in the history."""
+    return read_log(spark, f"{path}/ledger", LEDGER_SCHEMA + ", run string").select("doc_id")
+
+
+def append_new_reports(spark: SparkSession, pages: DataFrame, path: str, complete: DataFrame | None = None,
+                       publish: Callable[[DataFrame], None] | None = None) -> int:
+    """Add the complete, not yet recorded documents of ``pages`` to the history; return how many.
+
+    ``complete`` lists the documents to take, by default those of ``complete_documents``. ``publish`` gets
+    the new entries before they are committed. A run that stops in between publishes them again.
+    """
+    complete = complete_documents(pages) if complete is None else complete
+    new_docs = complete.join(recorded_documents(spark, path), "doc_id", "left_anti")
     run = f"{time.time_ns():020d}"
     chosen = new_docs.checkpoint(eager=True)
     n = chosen.count()
     if n == 0:
         return 0
-    parse_spaced(pages.join(chosen, "doc_id", "left_semi")).write.mode("overwrite").parquet(f"{path}/entries/run={run}")
+    entries = f"{path}/entries/run={run}"
+    parse_spaced(pages.join(chosen, "doc_id", "left_semi")).write.mode("overwrite").parquet(entries)
+    if publish:
+        publish(spark.read.schema(ENTRY_SCHEMA).parquet(entries))
     chosen.write.mode("overwrite").parquet(f"{path}/ledger/run={run}")
     return n

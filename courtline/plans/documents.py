@@ -92,24 +92,11 @@ def latest_injury_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.latest_link(D.report_links(_t(spark, data_dir, "web_pages")))
 
 
-def _doc_times(pages: DataFrame) -> DataFrame:
-    """Report url and time per document (one url per document)."""
-    docs = pages.groupBy("doc_id").agg(F.min("report_url").alias("report_url"))
-    stamp = F.replace(F.get(F.split(F.col("report_url"), D.REPORT_MARKER, -1), 1), F.lit(".pdf"), F.lit(""))
-    return docs.withColumn("report_time", D.report_time(stamp))
-
-
 def latest_player_injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's entry from the newest report listing them (time, then doc, then entry)."""
     pages = _t(spark, data_dir, "report_text")
-    entries = D.parse_spaced(pages).join(_doc_times(pages), "doc_id")
-    return latest_status(entries)
-
-
-def latest_status(entries: DataFrame) -> DataFrame:
-    cols = ["player_name", "doc_id", "report_time", "game", "team", "status", "reason"]
-    order = [F.col("report_time").isNotNull(), F.col("report_time"), F.col("doc_id"), F.col("entry_no")]
-    return last_per_key(entries.select(*cols, "entry_no"), ["player_name"], order).select(*cols)
+    timed = D.timed_entries(D.parse_spaced(pages), pages)
+    return last_per_key(timed, ["player_name"], D.status_order()).select(*D.STATUS_COLUMNS)
 
 
 def latest_report_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import with_game_date
 from courtline.functions.ids import game_key, surrogate_id
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize
-from courtline.functions.text import clean_token, strip_ws
 from courtline.operators import enrich, feed, games
 from courtline.operators.clean import DEDUPE_KEYS, clean_games as _clean, quarantine
 from courtline.operators.joins import first_per_key, with_global_position
-from courtline.session import new_output_dir
+from courtline.session import exists, new_output_dir
 from courtline.sources.feed import FEED_FILES, REGULAR_PARTS, require_any_part, tag_feed_rows
-from courtline.sources.tables import read_table
+from courtline.sources.sinks import add_changes, read_current
+from courtline.sources.tables import read_table, table_path
+
+#: First day of the season that is published on its own.
+SEASON_START = "2025-01-01"
+
 
 def _box_order():
     return [F.col("_ord")]
@@ -55,8 +59,16 @@ def clean_box_games(spark: SparkSession, data_dir: str, keep_order: bool = False
     return out.select(*games.GAME_COLUMNS, *(["_ord"] if keep_order else []))
 
 
-def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_box_games(spark, data_dir)
+def clean_games(spark: SparkSession, data_dir: str, before: Observation | str = "games_before_cleaning",
+                after: Observation | str = "games_after_cleaning") -> DataFrame:
+    """Accepted box games, with the rows before and after cleaning counted as the result is computed.
+
+    Pass two ``Observation`` objects to read the counts (``n_rows``) after the first action; what was removed is
+    their difference. Otherwise, the session's query listeners get them under the default names.
+    """
+    count = F.count(F.lit(1)).alias("n_rows")
+    accepted = _clean(prepared_box_games(spark, data_dir).observe(before, count), _box_order())
+    return accepted.select(*games.GAME_COLUMNS).observe(after, count)
 
 
 def quarantine_invalid_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,15 +132,13 @@ def parse_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_extra_games_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed's versions into the current-games table keyed by id; return the table.
 
-    The merge is an upsert: the existing table (if any) and the new rows are reduced to the
-    latest version per id and written as a new table version, so re-applying the same rows
-    changes nothing.
+    The newest version of each delivered id is added to the change log in ``out_dir``, and the table is
+    the newest version per id in there, so applying the same rows again changes nothing.
     """
-    from courtline.sources.sinks import upsert_latest
-
-    rows = _t(spark, data_dir, "extra_games")
+    rows = _t(spark, data_dir, "extra_games").where(F.col("id").isNotNull())
     out_dir = out_dir or new_output_dir(spark, "current_feed_games")
-    return upsert_latest(spark, rows, out_dir, ["id"], [F.col("updated_at")])
+    add_changes(rows, out_dir, ["id"], [F.col("updated_at")])
+    return read_current(spark, out_dir, rows.schema, ["id"], [F.col("updated_at")])
 
 
 def append_extra_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,15 +216,35 @@ def build_master_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_team_figures(spark: SparkSession, data_dir: str, games: DataFrame) -> DataFrame:
-    """Games with the team, rest and schedule figures of both sides."""
-    m = _attach(spark, data_dir, games, "team_stats", enrich.TEAM_STATS)
-    m = _attach(spark, data_dir, m, "rest_stats", enrich.REST_STATS)
-    return _attach(spark, data_dir, m, "schedule_rest", enrich.SCHEDULE_REST)
+    """Games with the team, rest and schedule figures of both sides; a table that was not delivered adds no columns."""
+    families = {"team_stats": enrich.TEAM_STATS, "rest_stats": enrich.REST_STATS, "schedule_rest": enrich.SCHEDULE_REST}
+    for table, family in families.items():
+        if exists(spark, table_path(data_dir, table)):
+            games = _attach(spark, data_dir, games, table, family)
+    return games
 
 
-def current_season_games(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+def since(games: DataFrame, cutoff: str) -> DataFrame:
+    """Games on or after the cut-off date."""
+    return games.where(F.col("game_date") >= F.lit(cutoff).cast("date"))
+
+
+def current_season_games(spark: SparkSession, data_dir: str, cutoff: str = SEASON_START) -> DataFrame:
     """Master games on or after the cut-off date."""
-    return build_master_games(spark, data_dir).where(F.col("game_date") >= F.lit(cutoff).cast("date"))
+    return since(build_master_games(spark, data_dir), cutoff)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["clean_token", "strip_ws"]
+def publish_master_games(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = SEASON_START) -> DataFrame:
+    """Write the master to ``out_dir/master`` and its current season to ``out_dir/current_season``; return the master.
+
+    The master is computed once, and the season is cut from what was written. A season without games is not
+    written, so the last one published stays.
+    """
+    out_dir = out_dir or new_output_dir(spark, "published_games")
+    master = build_master_games(spark, data_dir)
+    master.write.mode("overwrite").parquet(f"{out_dir}/master")
+    written = spark.read.schema(master.schema).parquet(f"{out_dir}/master")
+    season = since(written, cutoff)
+    if not season.isEmpty():
+        season.write.mode("overwrite").parquet(f"{out_dir}/current_season")
+    return written

@@ -1,8 +1,13 @@
-"""Streaming jobs run over a data folder's tables until their input is consumed."""
+"""Streaming jobs run over a data folder's tables until their input is consumed.
+
+``work_dir`` holds a job's sink and checkpoint. Pass the same folder again to go on where the last run ended;
+without one, a new folder is used.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from courtline.operators.games import GAME_COLUMNS
 from courtline.operators.history import append_new_reports, read_history
@@ -12,42 +17,43 @@ from courtline.streaming import jobs
 from courtline.streaming.common import stream_path
 
 
-def _schema(spark, data_dir, table):
-    return read_table(spark, data_dir, table).schema
+def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, StructType]:
+    return stream_path(data_dir, table), read_table(spark, data_dir, table).schema
 
 
-def stream_extra_games_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ck = jobs.new_run_dirs(spark, "feed_upsert_stream")
-    return jobs.feed_upsert(spark, stream_path(data_dir, "extra_games"), _schema(spark, data_dir, "extra_games"), sink, ck)
+def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    base = work_dir or new_output_dir(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
 
 
-def _box_games(spark, data_dir, name):
-    sink, ck = jobs.new_run_dirs(spark, name)
-    aliases = read_table(spark, data_dir, "team_aliases")
-    return jobs.box_games_rollup(spark, stream_path(data_dir, "box_scores"), _schema(spark, data_dir, "box_scores"),
-                                 aliases, sink, ck), aliases
+def stream_extra_games_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The current version of every feed game."""
+    return jobs.feed_upsert(spark, *_source(spark, data_dir, "extra_games"), *_folders(spark, "feed_upsert_stream", work_dir))
 
 
-def stream_box_scores_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    games, _ = _box_games(spark, data_dir, "box_games_stream")
-    return games.select(*GAME_COLUMNS)
+def stream_box_scores_to_games(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One row per game, rolled up from box-score rows."""
+    aliases = read_table(spark, data_dir, "team_aliases")
+    folders = _folders(spark, "box_games_stream", work_dir)
+    return jobs.box_games_rollup(spark, *_source(spark, data_dir, "box_scores"), aliases, *folders).select(*GAME_COLUMNS)
 
 
-def stream_daily_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    games, aliases = _box_games(spark, data_dir, "daily_totals_stream")
-    return jobs.daily_totals(spark, games, aliases)
+def stream_daily_game_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cleaned games and their points per day."""
+    aliases = read_table(spark, data_dir, "team_aliases")
+    folders = _folders(spark, "daily_totals_stream", work_dir)
+    return jobs.daily_totals(spark, *_source(spark, data_dir, "box_scores"), aliases, *folders)
 
 
-def stream_injury_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ck = jobs.new_run_dirs(spark, "report_stream")
-    return jobs.report_entries(spark, stream_path(data_dir, "report_text"), _schema(spark, data_dir, "report_text"),
-                               sink, ck)
+def stream_injury_report_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Entries of all injury reports."""
+    return jobs.report_entries(spark, *_source(spark, data_dir, "report_text"), *_folders(spark, "report_stream", work_dir))
 
 
-def stream_latest_player_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ck = jobs.new_run_dirs(spark, "player_status_stream")
-    return jobs.latest_player_status(spark, stream_path(data_dir, "report_text"),
-                                     _schema(spark, data_dir, "report_text"), sink, ck)
+def stream_latest_player_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The newest injury status of every player."""
+    folders = _folders(spark, "player_status_stream", work_dir)
+    return jobs.latest_player_status(spark, *_source(spark, data_dir, "report_text"), *folders)
 
 
 def incremental_injury_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:

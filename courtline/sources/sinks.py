@@ -1,61 +1,53 @@
-"""Output sinks: whole-table writes, versioned upsert tables and CSV exports.
+"""Output sinks: keyed change logs, replaced tables and CSV exports.
 
-Outputs are folders written through Spark's commit protocol, so a failed task or a lost
-executor never leaves a half-visible result: a folder is complete once ``_SUCCESS`` is in it.
+A change log is a folder to which every run or micro-batch adds the rows that it changed. Readers take
+the newest row of each key by the rows' own order, so rows that arrive late, twice or in a repeated
+batch change nothing, and no write costs more than its changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from courtline.operators.joins import last_per_key
+from courtline.session import exists
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def add_changes(rows: DataFrame, path: str, keys: list[str], order: list[Column]) -> None:
+    """Add the newest row of each key to the change log at ``path``; greatest ``order`` wins."""
+    last_per_key(rows, keys, order).write.mode("append").parquet(path)
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers ``v=<n>`` under ``path`` whose write finished (``_SUCCESS`` present)."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
+def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Everything written to a log so far; no rows if nothing was."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | str, keys: list[str], order: list[Column]) -> DataFrame:
+    """The newest row of each key in the change log at ``path``."""
+    return last_per_key(read_log(spark, path, schema), keys, order)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``v=<n>`` folders under ``path`` whose write finished."""
+    if not exists(spark, path):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            ok = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            if ok and name[2:].isdigit():
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
-
-
-def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[Column],
-                  version: int | None = None) -> DataFrame:
-    """Merge ``rows`` into the keyed table at ``path``; per key the greatest ``order`` wins.
-
-    The merged table is written as a new version folder. Replaying the same rows (for
-    example after a restart) yields the same content, and a half-written version is
-    ignored because it has no ``_SUCCESS`` marker. ``version`` pins the folder name so that
-    a replayed micro-batch overwrites its own earlier attempt.
-    """
-    versions = committed_versions(spark, path)
-    nxt = version if version is not None else (versions[-1] + 1 if versions else 0)
-    current = read_latest(spark, path, rows.schema, before=nxt)
-    merged_in = rows if current is None else current.unionByName(rows)
-    merged = last_per_key(merged_in, keys, order)
-    merged.write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    return spark.read.schema(rows.schema).parquet(f"{path}/v={nxt}")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [found.getPath().getName() for found in fs.listStatus(hadoop_path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The last finished version of a table that ``write_version`` replaces; no rows if there is none."""
+    versions = _versions(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}") if versions else spark.createDataFrame([], schema)
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace a small table by writing its next version; one that stops midway is never read."""
+    df.write.mode("overwrite").parquet(f"{path}/v={max(_versions(df.sparkSession, path), default=-1) + 1}")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -2,119 +2,142 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from courtline.functions.dates import with_game_date
+from courtline.operators import documents as D
 from courtline.operators import games as G
 from courtline.operators.clean import clean_games
-from courtline.operators.documents import REPORT_MARKER, report_time
-from courtline.operators.history import append_new_reports, read_history
+from courtline.operators.history import append_new_reports, complete_documents, read_history, recorded_documents
 from courtline.operators.joins import last_per_key
-from courtline.session import new_output_dir
 from courtline.sources.feed import feed_order, tag_all_rows
-from courtline.sources.sinks import read_latest, upsert_latest
-from courtline.streaming.common import run_batches, stream_path
+from courtline.sources.sinks import add_changes, read_current, read_log, read_version, write_version
+from courtline.streaming.common import run_batches
 
+#: Versions of a game, or of a day's totals: the one that has seen the most feed rows is the newest.
+ROWS_SEEN = "rows_seen"
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("_batch", LongType())])
+GAME_VERSIONS = (
+    "gameId bigint, rows_seen bigint, day date, game_date string, season_year string, home_team string, away_team string, "
+    "home_team_code string, away_team_code string, home_score bigint, away_score bigint, season_type string, "
+    "matchup string, _ord bigint"
+)
+DAY_VERSIONS = "game_date date, n_games bigint, points bigint, rows_seen bigint"
+STATUS_VERSIONS = (
+    "player_name string, doc_id bigint, report_time timestamp_ntz, game string, team string, status string, reason string, "
+    "entry_no bigint"
+)
 
 
-def feed_upsert(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
+def feed_upsert(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current version of every feed game as change rows stream in.
 
-    Each batch is merged into the sink by id with the greatest ``updated_at`` winning, so a
-    late older version never replaces a newer one and a repeated row changes nothing.
+    Each batch adds its newest version per id to the sink. Among all of them the greatest ``updated_at`` wins,
+    so a late older version never replaces a newer one and a repeated row changes nothing.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("id").isNotNull())
-        upsert_latest(spark, rows, sink, ["id"], [F.col("updated_at")], version=batch_id)
-
-    run_batches(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    return read_latest(spark, sink, schema) or spark.createDataFrame([], schema)
+    newest = [F.col("updated_at")]
+    run_batches(spark, source, schema, lambda batch: add_changes(batch.where("id is not null"), sink, ["id"], newest),
+                checkpoint, max_files_per_trigger)
+    return read_current(spark, sink, schema, ["id"], newest)
 
 
-def box_games_rollup(spark: SparkSession, source: str, schema, aliases: DataFrame, sink: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def box_games_rollup(spark: SparkSession, source: str, schema: StructType, aliases: DataFrame, sink: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None, changed: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Roll box-score rows up to games as they arrive, late rows included.
 
-    State is the per (gameId, code) totals table in the sink: each batch's rows are reduced
-    per (gameId, code) and added to it (counts and sums add, the first row is the minimum in
-    feed order). Games are then rebuilt from those totals, so a late row that precedes a
-    game's first row changes its first-row fields. A replayed batch starts again from the
-    version before it, so nothing is counted twice.
+    ``sink/totals`` holds one row per game, team code and landed file. A file that is read again, in a repeated
+    batch or from a new checkpoint, gives the same rows, which count once. Landed files must not change. Each batch
+    rebuilds the games that it has rows of and adds them to ``sink/games``, then hands their ids to ``changed``.
+    A game whose sides can no longer be told is added without sides, and is left out of the result.
     """
-    codes_dir, games_dir = f"{sink}/codes", f"{sink}/games"
+    totals = f"{sink}/totals"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         tagged = tag_all_rows(batch).withColumn("_ord", feed_order(F.col("source_file"), F.col("source_line")))
-        part = G.side_totals(tagged)
-        prev = read_latest(spark, codes_dir, part.schema, before=batch_id)
-        merged = part if prev is None else prev.unionByName(part)
-        totals = merged.groupBy("gameId", "teamTricode").agg(
-            F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"), F.sum("pts").alias("pts"),
-            F.sum("rebuilt").alias("rebuilt"),
+        parts = G.side_totals(tagged, "landed_file").persist()
+        parts.write.mode("append").parquet(totals)
+        ids = parts.select("gameId").distinct()
+        low, high = parts.agg(F.min("gameId"), F.max("gameId")).first()
+        if low is not None:
+            # The range lets the scan skip files that hold other games only.
+            known = read_log(spark, totals, parts.schema).where(F.col("gameId").between(low, high))
+            once = known.join(ids, "gameId", "left_semi").dropDuplicates(["gameId", "teamTricode", "landed_file"])
+            per_code = G.sum_totals(once)
+            games = with_game_date(G.games_from_code_totals(per_code, aliases, keep_order=True), "game_date", "day")
+            versions = per_code.groupBy("gameId").agg(F.sum("n_rows").alias(ROWS_SEEN)).join(games, "gameId", "left")
+            versions.select(*spark.createDataFrame([], GAME_VERSIONS).columns).write.mode("append").parquet(f"{sink}/games")
+            if changed:
+                changed(ids)
+        parts.unpersist()
+
+    run_batches(spark, source, schema, handle, checkpoint, max_files_per_trigger,
+                ["*", F.col("_metadata.file_path").alias("landed_file")])
+    current = read_current(spark, f"{sink}/games", GAME_VERSIONS, ["gameId"], [F.col(ROWS_SEEN)])
+    return current.where("home_team_code is not null").select(*G.GAME_COLUMNS, "_ord")
+
+
+def daily_totals(spark: SparkSession, source: str, schema: StructType, aliases: DataFrame, sink: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per day: cleaned games and their total points, revised with every batch.
+
+    A batch works out anew the days on which one of its games stands or ever stood, and adds them to ``sink/days``.
+    """
+    def revise(ids: DataFrame) -> None:
+        log = read_log(spark, f"{sink}/games", GAME_VERSIONS)
+        days = log.join(ids, "gameId", "left_semi").select("day").where("day is not null").distinct()
+        stood = log.join(days, "day", "left_semi").select("day", "gameId").distinct()
+        games = last_per_key(log.join(stood, "gameId", "left_semi"), ["gameId"], [F.col(ROWS_SEEN)])
+        seen = stood.join(games.select("gameId", ROWS_SEEN), "gameId").groupBy("day").agg(F.sum(ROWS_SEEN).alias(ROWS_SEEN))
+        prepared = G.prepare_games_frame(games.where("home_team_code is not null").drop("day", ROWS_SEEN), aliases)
+        sums = clean_games(prepared, [F.col("_ord")]).groupBy("game_date").agg(
+            F.count(F.lit(1)).alias("n_games"), F.sum(F.col("home_score") + F.col("away_score")).alias("points")
         )
-        totals.write.mode("overwrite").parquet(f"{codes_dir}/v={batch_id}")
-        games = G.games_from_code_totals(spark.read.schema(part.schema).parquet(f"{codes_dir}/v={batch_id}"), aliases,
-                                         keep_order=True)
-        games.write.mode("overwrite").parquet(f"{games_dir}/v={batch_id}")
+        revised = seen.withColumnRenamed("day", "game_date").join(sums, "game_date", "left").fillna(0, ["n_games", "points"])
+        revised.select("game_date", "n_games", "points", ROWS_SEEN).write.mode("append").parquet(f"{sink}/days")
 
-    run_batches(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    sch = G.box_scores_to_games(spark.createDataFrame([], schema), aliases, keep_order=True).schema
-    out = read_latest(spark, games_dir, sch)
-    return out if out is not None else spark.createDataFrame([], sch)
+    box_games_rollup(spark, source, schema, aliases, sink, checkpoint, max_files_per_trigger, revise)
+    current = read_current(spark, f"{sink}/days", DAY_VERSIONS, ["game_date"], [F.col(ROWS_SEEN)])
+    return current.where("n_games > 0").drop(ROWS_SEEN)
 
 
-def report_entries(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def report_entries(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None, ended: bool = True,
+                   publish: Callable[[DataFrame, DataFrame], None] | None = None) -> DataFrame:
     """Parse injury reports as their pages arrive; a report is parsed once it is complete.
 
-    Pages are buffered in the sink (keyed by doc and page). After each batch, documents whose
-    pages are complete and that are not yet in the history are parsed and committed; when
-    the input ends, reports without a page-count footer are taken as complete too.
+    A report is complete when its pages 1 to k are there and the footer says k pages. Only pages of incomplete
+    reports are held back, in ``sink/waiting``. When the input has ended, they are parsed as they are; pass
+    ``ended=False`` if a later run brings more pages. ``publish`` gets new entries and their pages, maybe repeatedly.
     """
-    pages_dir, hist = f"{sink}/pages", f"{sink}/history"
+    waiting, history = f"{sink}/waiting", f"{sink}/history"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        buffered = upsert_latest(spark, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), pages_dir,
-                                 ["doc_id", "page_no"], [F.col("_batch")], version=batch_id)
-        append_new_reports(spark, buffered.drop("_batch"), hist, unfooted_complete=False)
+    def record(pages: DataFrame, complete: DataFrame) -> None:
+        append_new_reports(spark, pages, history, complete, publish and (lambda entries: publish(entries, pages)))
+        write_version(pages.join(recorded_documents(spark, history), "doc_id", "left_anti"), waiting)
+
+    def handle(batch: DataFrame) -> None:
+        pages = read_version(spark, waiting, schema).unionByName(batch).dropDuplicates(["doc_id", "page_no"])
+        record(pages, complete_documents(pages, unfooted_complete=False))
 
     run_batches(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    buffered = read_latest(spark, pages_dir, _with_batch(schema))
-    if buffered is not None:
-        append_new_reports(spark, buffered.drop("_batch"), hist, unfooted_complete=True)
-    return read_history(spark, hist)
-
-
-def latest_player_status(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each player's newest status as reports stream in; older reports arriving late lose."""
-    entries = report_entries(spark, source, schema, f"{sink}/reports", checkpoint, max_files_per_trigger)
-    pages_dir = f"{sink}/reports/pages"
-    docs = read_latest(spark, pages_dir, _with_batch(schema)).groupBy("doc_id").agg(
-        F.min("report_url").alias("report_url")
-    )
-    stamp = F.replace(F.get(F.split(F.col("report_url"), REPORT_MARKER, -1), 1), F.lit(".pdf"), F.lit(""))
-    timed = entries.join(docs.withColumn("report_time", report_time(stamp)), "doc_id")
-    cols = ["player_name", "doc_id", "report_time", "game", "team", "status", "reason"]
-    order = [F.col("report_time").isNotNull(), F.col("report_time"), F.col("doc_id"), F.col("entry_no")]
-    status = last_per_key(timed.select(*cols, "entry_no"), ["player_name"], order)
-    return upsert_latest(spark, status, f"{sink}/status", ["player_name"], order).select(*cols)
-
-
-def daily_totals(spark: SparkSession, games: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per day: cleaned games and their total points, from the rolled-up games table."""
-    prepared = G.prepare_games_frame(games, aliases)
-    cleaned = clean_games(prepared, [F.col("_ord")])
-    return cleaned.groupBy("game_date").agg(
-        F.count(F.lit(1)).alias("n_games"), F.sum(F.col("home_score") + F.col("away_score")).alias("points")
-    )
-
-
-def new_run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_output_dir(spark, name)
-    return f"{base}/sink", f"{base}/checkpoint"
+    if ended:
+        left = read_version(spark, waiting, schema)
+        record(left, left.select("doc_id").distinct())
+    return read_history(spark, history)
+
+
+def latest_player_status(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
+    """Each player's newest status, kept current in ``sink/status`` by every batch; older reports arriving late lose."""
+    status = f"{sink}/status"
+
+    def publish(entries: DataFrame, pages: DataFrame) -> None:
+        add_changes(D.timed_entries(entries, pages), status, ["player_name"], D.status_order())
+
+    report_entries(spark, source, schema, sink, checkpoint, max_files_per_trigger, ended, publish)
+    return read_current(spark, status, STATUS_VERSIONS, ["player_name"], D.status_order()).select(*D.STATUS_COLUMNS)
