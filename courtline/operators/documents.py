@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.text import strip_ws
+from courtline.operators.joins import last_per_key
 
 # Status words of an injury report entry.
 STATUSES = ["Out", "Questionable", "Probable", "Available", "Doubtful"]
@@ -193,6 +194,14 @@ def parse_compact(pages: DataFrame) -> DataFrame:
     return number_within_doc(entries).select("doc_id", "entry_no", "game", "team", "player_name", "status", "reason")
 
 
+def parse_any_layout(pages: DataFrame) -> DataFrame:
+    """Entries of all reports. A time set right before ``(ET)`` on any page marks the run-together layout."""
+    compact = pages.where(F.col("text").rlike(r"\d\(ET\)")).select("doc_id").distinct()
+    return parse_compact(pages.join(compact, "doc_id", "left_semi")).unionByName(
+        parse_spaced(pages.join(compact, "doc_id", "left_anti"))
+    )
+
+
 # --- report links ---------------------------------------------------------------------------
 
 def report_time(stamp: Column) -> Column:
@@ -228,6 +237,23 @@ def status_order() -> list[Column]:
     return [F.col("report_time").isNotNull(), F.col("report_time"), F.col("doc_id"), F.col("entry_no")]
 
 
+def newest_team_reports(entries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per team and day, how many players the day's newest report lists, in all and by status.
+
+    ``entries`` are those of ``timed_entries``. A team is known by any alias, ignoring case and white space.
+    """
+    def key(text: str) -> Column:
+        return F.lower(F.regexp_replace(text, r"(?U)\s+", ""))
+
+    names = aliases.groupBy(key("alias").alias("_key")).agg(F.min("canonical").alias("_team"))
+    known = entries.where("report_time is not null").join(names, key("team") == F.col("_key"))
+    counts = known.groupBy("_team", "report_time", "doc_id").agg(
+        F.count(F.lit(1)).alias("listed"),
+        *[F.count_if(F.col("status") == s).alias(s.lower()) for s in ("Out", "Doubtful", "Questionable")],
+    ).withColumn("_day", F.to_date("report_time"))
+    return last_per_key(counts, ["_team", "_day"], [F.col("report_time"), F.col("doc_id")]).drop("report_time")
+
+
 def report_links(pages: DataFrame, host: str = REPORT_HOST) -> DataFrame:
     """Injury-report file links of each page in document order, with address and report time."""
     hrefs = pages.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import documents as D
+from courtline.operators import feed
 from courtline.operators import html as H
 from courtline.operators.joins import last_per_key
 from courtline.session import new_output_dir
@@ -99,6 +100,19 @@ def latest_player_injury_status(spark: SparkSession, data_dir: str) -> DataFrame
     return last_per_key(timed, ["player_name"], D.status_order()).select(*D.STATUS_COLUMNS)
 
 
+def game_day_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current feed game, how many players each side listed in its newest report of the game's day."""
+    pages, aliases = _t(spark, data_dir, "report_text"), _t(spark, data_dir, "team_aliases")
+    games = feed.prepare_feed_games(feed.latest_versions(_t(spark, data_dir, "extra_games")), aliases)
+    reports = D.newest_team_reports(D.timed_entries(D.parse_any_layout(pages), pages), aliases)
+    games = games.select("id", "game_date", "home_team", "away_team")
+    for side in ("home", "away"):
+        figures = {c: f"{side}_{c}" for c in ("doc_id", "listed", "out", "doubtful", "questionable")}
+        own = (F.col("game_date") == F.col("_day")) & (F.col(f"{side}_team") == F.col("_team"))
+        games = games.join(reports.withColumnsRenamed(figures), own, "left").drop("_team", "_day")
+    return games
+
+
 def latest_report_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each index page, the parsed entries of its newest report (if that report landed)."""
     pages = _t(spark, data_dir, "report_text")

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from courtline.operators import documents as D
 from courtline.operators.documents import (
     classify_report_lines, latest_link, parse_compact, parse_spaced, report_links, report_time,
 )
@@ -104,3 +105,18 @@ def test_html_table_cells(spark):
         (1, 1, 1, "TEAM", "A & B é"), (1, 1, 2, "W%", "0.5"), (1, 1, 3, "Unnamed: 2", "<x>"),
         (1, 2, 1, "TEAM", None), (1, 2, 2, "W%", "1"),
     ]
+
+
+def test_newest_report_of_the_day_lists_each_side(spark):
+    # Made-up reports: 1 and 2 of one day in both layouts, 3 of the day after, 4 without a readable time.
+    url = "/Injury-Report_2025-01-{}.pdf"
+    pages = spark.createDataFrame([
+        (1, url.format("05_01PM"), 1, "RED FOXES\nDoe, Sam Out Knee\nRoe, Kim Doubtful Back"),
+        (2, url.format("05_0530PM"), 1, "07:00(ET) AAA@BBB RedFoxes Doe,Sam Questionable Knee"),
+        (3, url.format("06_01PM"), 1, "BLUE JAYS\nPoe, Lee Out Foot\nUNKNOWN TEAM\nLow, Max Out Foot"),
+        (4, url.format("soon"), 1, "BLUE JAYS\nPoe, Lee Out Foot"),
+    ], "doc_id bigint, report_url string, page_no int, text string")
+    aliases = spark.createDataFrame([("red foxes", "Red Foxes"), ("Blue Jays", "Jays"), ("BlueJays", "Jays")], "alias string, canonical string")
+    found = D.newest_team_reports(D.timed_entries(D.parse_any_layout(pages), pages), aliases)
+    columns = ["_team", "doc_id", "listed", "out", "doubtful", "questionable"]
+    assert sorted(tuple(r) for r in found.select(columns).collect()) == [("Jays", 3, 1, 1, 0, 0), ("Red Foxes", 2, 1, 0, 0, 1)]
