@@ -14,7 +14,7 @@ are another key; null names compare equal. Applying the rules twice changes noth
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import first_per_key
@@ -44,21 +44,16 @@ def clean_games(games: DataFrame, order: list[Column], keys: list[str] = DEDUPE_
     return first_per_key(valid, keys, order)
 
 
-def quarantine(games: DataFrame, id_col: str, order: list[Column], keys: list[str] = DEDUPE_KEYS,
-               lo: int = 0, hi: int = 200) -> DataFrame:
+def quarantine(games: DataFrame, order: list[Column], keys: list[str] = DEDUPE_KEYS, lo: int = 0, hi: int = 200) -> DataFrame:
     """Every game with ``reason``: the first rule it breaks, or null when accepted.
 
-    Duplicates are found by joining the valid games to the winners of their key on the
-    unique ``id_col`` (a join on a unique column cannot be skewed by a hot key).
+    ``order`` must tell the games of a key apart. A game that passes the row rules is a duplicate unless it
+    comes first among those of its key.
     """
-    flagged = games.withColumn("reason", _rule(games, lo, hi))
-    valid = flagged.where(F.col("reason").isNull()).drop("reason")
-    winners = first_per_key(valid, keys, order).select(F.col(id_col).alias("_win_id"), F.lit(True).alias("_won"))
-    out = flagged.join(winners, flagged[id_col] == winners["_win_id"], "left").withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("_won").isNull(), F.lit("duplicate")),
-    )
-    return out.drop("_win_id", "_won")
+    flagged = games.withColumn("reason", _rule(games, lo, hi)).withColumn("_order", F.struct(*order))
+    first = F.min(F.when(F.col("reason").isNull(), F.col("_order"))).over(Window.partitionBy(*keys))
+    late = F.when(F.col("_order") != F.col("_first"), F.lit("duplicate"))
+    return flagged.withColumn("_first", first).withColumn("reason", F.coalesce("reason", late)).drop("_order", "_first")
 
 
 def rule_counts(games: DataFrame, source: str, keys: list[str] = DEDUPE_KEYS,

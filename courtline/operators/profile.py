@@ -64,15 +64,17 @@ def join_coverage(master: DataFrame, prefixes: list[str]) -> DataFrame:
     return out.select("family", "matched", "total", pct.alias("pct"), "n_columns")
 
 
-def dataset_summary(df: DataFrame, name: str, date_col: str = "game_date") -> DataFrame:
-    """Rows, columns and date range of one output."""
-    return df.agg(
-        F.lit(name).alias("output"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.lit(len(df.columns)).cast("bigint").alias("n_columns"),
-        F.min(date_col).alias("first_date"),
-        F.max(date_col).alias("last_date"),
-    )
+def dataset_summary(df: DataFrame, outputs: dict[str, Column], date_col: str = "game_date") -> DataFrame:
+    """Rows, columns and date range of several outputs, each the rows of ``df`` that meet its condition."""
+    day = F.col(date_col)
+    rows = [
+        F.struct(
+            F.lit(name).alias("output"), F.count_if(wanted).alias("n_rows"), F.lit(len(df.columns)).cast("bigint").alias("n_columns"),
+            F.min(F.when(wanted, day)).alias("first_date"), F.max(F.when(wanted, day)).alias("last_date"),
+        )
+        for name, wanted in outputs.items()
+    ]
+    return df.agg(F.array(*rows).alias("outputs")).select(F.inline("outputs"))
 
 
 def top_values(df: DataFrame, group_cols: list[str], value_col: str, k: int = 10) -> DataFrame:

@@ -77,7 +77,7 @@ def quarantine_invalid_games(spark: SparkSession, data_dir: str, out_dir: str |
     Both sets come from one plan and are written once, split into ``status=accepted`` and
     ``status=quarantined`` folders.
     """
-    q = quarantine(prepared_box_games(spark, data_dir), "gameId", _box_order())
+    q = quarantine(prepared_box_games(spark, data_dir), _box_order())
     q = q.select(*games.GAME_COLUMNS, "raw_date", "reason").withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     )

@@ -13,9 +13,9 @@ from courtline.functions.text import strip_ws
 from courtline.operators import feed, games, profile, validate
 from courtline.operators.clean import rule_counts
 from courtline.plans.games import (
+    SEASON_START,
     _team_name_values,
     build_master_games,
-    current_season_games,
     prepared_box_games,
 )
 from courtline.session import new_output_dir
@@ -50,9 +50,9 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.dataset_summary(build_master_games(spark, data_dir), "master").unionByName(
-        profile.dataset_summary(current_season_games(spark, data_dir), "current")
-    )
+    """Rows, columns and date range of both published outputs."""
+    outputs = {"master": F.lit(True), "current": F.col("game_date") >= F.lit(SEASON_START).cast("date")}
+    return profile.dataset_summary(build_master_games(spark, data_dir), outputs)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

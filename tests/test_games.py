@@ -79,7 +79,7 @@ def test_cleaning_rules_and_idempotence(spark):
     assert kept == {2, 3, 4, 10}
     again = {r.gameId for r in clean_games(clean_games(g, order), order).collect()}
     assert again == kept
-    reasons = {r.gameId: r.reason for r in quarantine(g, "gameId", order).collect()}
+    reasons = {r.gameId: r.reason for r in quarantine(g, order).collect()}
     assert reasons == {1: "duplicate", 2: None, 3: None, 4: None, 5: "duplicate", 6: "zero_zero", 7: "bad_date",
                        8: "out_of_range", 9: "missing_score", 10: None}
     c = rule_counts(g, "box").collect()[0]
