@@ -54,7 +54,7 @@ class Codec:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in special}
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.runs = regex.compile(RUNS)
+        self.runs, self.blank = regex.compile(RUNS), regex.compile(r"\s")
         self.codec = tiktoken.Encoding("runs", pat_str=RUNS, mergeable_ranks=ranks, special_tokens=special)
         self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
@@ -71,11 +71,16 @@ class Codec:
 
     def _encode_plain(self, text: str) -> list[int]:
         """A text without special tokens; short runs together, long ones by the tree."""
-        ids, at = [], 0
+        ids, at, last = [], 0, 0
         for run in self.runs.finditer(text):
             if run.end() - run.start() > PIECE_CHARS:
-                ids += self.codec.encode_ordinary(text[at : run.start()]) + self.encode_run(run[0])
+                # How blanks are split depends on what follows them, so the blank run before a long run is cut off first.
+                edge = last if self.blank.match(text, max(run.start() - 1, 0)) else at
+                for part in (text[at:edge], text[max(at, edge) : run.start()]):
+                    ids += self.codec.encode_ordinary(part)
+                ids += self.encode_run(run[0])
                 at = run.end()
+            last = run.start()
         return ids + self.codec.encode_ordinary(text[at:])
 
     def encode_run(self, run: str, piece: int = PIECE_CHARS) -> list[int]:

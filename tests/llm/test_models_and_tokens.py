@@ -20,7 +20,9 @@ def library():
 
 
 ODD = ["", " ", "\n\n  x", "it's 'S we'll\u00a0 go  ", "<|endoftext|>a<|endoftext|>", "tab\t\tend ", "\x1c\x85 é日本語🙂🙂", "a\r\n\r\nb",
-       "x" * 5000, "ab" * 4000 + "'s", " " * 5000 + "z", "🙂é" * 2500, "<|endoftext|>" * 400, "=" * 3000 + "<|endoftext|>" + "-" * 3000]
+       "x" * 5000, "ab" * 4000 + "'s", " " * 5000 + "z", "🙂é" * 2500, "<|endoftext|>" * 400, "=" * 3000 + "<|endoftext|>" + "-" * 3000,
+       "\n\n" + "x" * 5000, " \n" + "x" * 5000, "a\n\n" + "x" * 3000 + "\n\n " + "y" * 3000 + " \t" + "=" * 3000, "a\n\nb" + "=" * 3000,
+       "\n" * 5000 + "x" * 5000]
 
 
 def test_tokens_equal_the_tokenizers_library(codec, library):
