@@ -7,9 +7,11 @@ Registers of a union are the maxima of those of its parts, and similar sets agre
 1. Documents with the same set form a class, and only classes are compared.
 2. Bands of registers are hashed to buckets. In each bucket all classes are compared with one hub. The joint
    likelihood of both register rows estimates the similarity, and plausible links give clusters.
-3. A cluster is cut in tiles of bounded size. Each tile, with some pivots that all tiles of the cluster share, is
+3. Classes unlike their hub can still be alike, or like a class that the hub links. So they are compared with all others
+   in the bucket, in tiles: first by parity bits, which bound the number of shingles that only one set has, then as above.
+4. A cluster is cut in tiles of bounded size. Each tile, with some pivots that all tiles of the cluster share, is
    compared exactly on full sets. Most members are joined by this.
-4. Members outside the cluster's main group are compared exactly with all its tiles, so no link is lost.
+5. Members outside the cluster's main group are compared exactly with all its tiles, so no link inside a cluster is lost.
 
 No step collects a whole bucket, cluster or component, or lists all pairs of one.
 """
@@ -36,6 +38,12 @@ BASE, RATE = 1.09, 20.0
 #: Estimated similarity from which two classes may be linked: over four standard errors below 0.8.
 PLAUSIBLE = 0.65
 
+#: Parity bits of a set, in words of 64.
+PARITY_WORDS = 16
+
+#: Classes of a bucket that are compared in one group, and tested links that give one task, on average.
+BUCKET_TILE, TASK_LINKS = 2048, 500
+
 #: Members of a tile, and shared pivots of a cluster.
 TILE, PIVOTS = 256, 32
 
@@ -77,6 +85,25 @@ def registers(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles fall on each bit."""
+    spread = mix(hashes + np.uint64(3))
+    bits = np.zeros((len(sizes), PARITY_WORDS), np.uint64)
+    word = (spread >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, (np.repeat(np.arange(len(sizes)), sizes), word.astype(np.int64)), np.uint64(1) << (spread & np.uint64(63)))
+    return bits
+
+
+def most_odd_bits(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many parity bits may differ between two sets of this similarity and sum of sizes.
+
+    Each shingle that only one set has flips one bit. Flips of many shingles meet, so their expected
+    number, with six standard errors added, is the closer bound for large sets.
+    """
+    single, bits = sizes * (100 - percent) / (100 + percent), 64 * PARITY_WORDS
+    return np.minimum(single, bits / 2 * (1 - (1 - 2 / bits) ** single) + 3 * bits**0.5)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The Jaccard similarity under which the registers of both sets are most likely."""
     up, down = (a > b).sum(1), (a < b).sum(1)
@@ -90,6 +117,20 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return found
 
 
+def bucket_links(sketches: np.ndarray, sizes: np.ndarray, strangers: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Stars that connect the classes of a bucket as all plausible links of its ``strangers`` do."""
+    rows, parity, root = sketches[:, :REGISTERS], np.ascontiguousarray(sketches[:, REGISTERS:]).view(np.uint64), np.arange(len(sizes))
+    for k in strangers:
+        odd = np.bitwise_count(parity ^ parity[k]).sum(1, dtype=np.int64)
+        near = np.flatnonzero((odd <= most_odd_bits(sizes + sizes[k], percent)) & (root != root[k]))
+        if len(near):
+            near = near[estimate(rows[near], np.repeat(rows[k : k + 1], len(near), 0), sizes[near], np.repeat(sizes[k], len(near))) >= PLAUSIBLE]
+        if len(near):
+            joined = np.unique(root[np.append(near, k)])
+            root[np.isin(root, joined)] = joined[0]
+    return [(int(r), k) for k, r in enumerate(root) if r != k]
+
+
 def exact_links(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """For sets that links of this similarity connect: the first of them, paired with each other one.
 
@@ -141,6 +182,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
             buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(full), 0)
             for k in range(BAND_WIDTH):
                 buckets = mix(buckets * np.uint64(257) + rows[:, k::BAND_WIDTH])
+            rows = np.hstack([rows, parities(hashes, sizes[full]).view(np.uint8)])
             sketch, bands = [None] * len(sizes), [None] * len(sizes)
             for at, row, own in zip(full, rows, buckets.view(np.int64), strict=True):
                 sketch[at], bands[at] = row.tobytes(), own
@@ -152,22 +194,60 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set binary, sketch binary, buckets array<long>")
 
 
-def _plausible_links(classes: DataFrame) -> DataFrame:
-    """Links from classes to the hubs of their buckets, if their registers make them plausible."""
+def _sketches(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    """Registers and parity bits, one row per class."""
+    return np.frombuffer(b"".join(batch[column].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+
+
+def _stranger_links(tested: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Plausible links of classes that are unlike the hub of a bucket with the others in it."""
+    members = join_group_totals(
+        tested.select(F.explode("buckets").alias("bucket"), F.col("a").alias("set"), (~F.col("near")).alias("stranger")), "bucket", "set",
+        {"members": (F.count("*"), "sum"), "strangers": (F.count_if("stranger"), "sum")},
+    ).where("members > 1 and strangers > 0")
+    tiles, parts = (F.ceil(F.col(n) / BUCKET_TILE).cast("int") for n in ("members", "strangers"))
+    tile, part = F.pmod(F.xxhash64("set"), tiles).cast("int"), F.pmod(F.xxhash64("set", F.lit(1)), parts).cast("int")
+    # Every class meets all parts of the strangers, and every stranger all tiles.
+    own = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(tile.alias("tile"), p.alias("part")))
+    others = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(t.alias("tile"), part.alias("part")))
+    places = F.when(F.col("stranger"), F.array_union(own, others)).otherwise(own)
+    placed = members.select("set", "stranger", "bucket", F.explode(places).alias("place")).select(
+        "set", "stranger", F.xxhash64("bucket", "place.tile", "place.part").alias("group")
+    )
+    tasks = tested.count() // TASK_LINKS + 1
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("group", "ascending"), ("set", "ascending")])
+        ids, group, sizes = table["set"].to_pylist(), table["group"].to_numpy(), table["n_shingles"].to_numpy()
+        sketches, stranger = _sketches(table, "sketch"), table["stranger"].to_numpy()
+        edges, links = np.flatnonzero(np.diff(group)) + 1, []
+        for first, end in zip([0, *edges], [*edges, len(group)], strict=True):
+            found = bucket_links(sketches[first:end], sizes[first:end], np.flatnonzero(stranger[first:end]), percent)
+            links += [(ids[first + k], ids[first + r]) for r, k in found]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    return placed.join(classes.select("set", "sketch", "n_shingles"), "set").withColumn("task", F.pmod("group", F.lit(tasks))).groupBy(
+        "task"
+    ).applyInArrow(run, "a binary, b binary")
+
+
+def _plausible_links(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a bucket, as far as needed to connect all that their sketches make plausible."""
     hubs = join_group_totals(
         classes.select("set", F.explode("buckets").alias("bucket")), "bucket", "set", {"hub": (F.min("set"), "min")}
-    ).where("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
+    ).where("set != hub").groupBy(F.col("set").alias("a"), F.col("hub").alias("b")).agg(F.collect_list("bucket").alias("buckets"))
     sides = [classes.select(F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}")) for s in "ab"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(f"sketch_{s}").to_pylist()), np.uint8).reshape(-1, REGISTERS) for s in "ab")
+                a, b = (_sketches(batch, f"sketch_{s}")[:, :REGISTERS] for s in "ab")
                 near = estimate(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) >= PLAUSIBLE
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+                yield pa.record_batch({"a": batch["a"], "b": batch["b"], "near": near, "buckets": batch["buckets"]})
 
-    near = hubs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a binary, b binary")
-    # A class has BANDS hubs at most. Tying all of them to the smallest connects the same with far fewer links.
+    tested = write_shared(hubs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a binary, b binary, near boolean, buckets array<long>"), "hub-tests")
+    near = tested.where("near").select("a", "b").unionByName(_stranger_links(tested, classes, percent))
+    # A class has few hubs. Tying all of them to the smallest connects the same with far fewer links.
     stars = write_shared(near.groupBy("a").agg(F.min("b").alias("b"), F.collect_set("b").alias("hubs")), "hubs")
     return stars.select("a", "b").unionByName(stars.select(F.explode("hubs").alias("a"), "b").where("a != b").distinct())
 
@@ -187,7 +267,7 @@ def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """All links of plausible clusters that hold on full sets, as far as needed to connect them."""
-    clusters = components(_plausible_links(classes)).withColumnsRenamed({"member": "set", "root": "cluster"})
+    clusters = components(_plausible_links(classes, percent)).withColumnsRenamed({"member": "set", "root": "cluster"})
     tiles = F.ceil(F.col("members") / TILE).cast("int")
     members = join_group_totals(clusters, "cluster", "set", {"members": (F.count("*"), "sum")})
     members = members.withColumn("tile", F.pmod(F.xxhash64("set"), tiles).cast("int"))

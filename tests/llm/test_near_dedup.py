@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from courtline.llm import near_dedup
 from courtline.llm.near_dedup import drop_near_duplicates, near_duplicates, registers, shingle_sets
@@ -50,6 +51,19 @@ def test_clusters_of_many_tiles_are_whole(spark, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == plain_components(rows, 2)
 
 
+def test_pairs_inside_a_large_template_family_are_linked(spark, monkeypatch):
+    # A very large family fills buckets in which near copies meet only each other's strangers; here one bucket holds all.
+    profiles = near_dedup._profiles
+    monkeypatch.setattr(near_dedup, "_profiles", lambda *a: profiles(*a).withColumn("buckets", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_dedup, "BUCKET_TILE", 100, raising=False)
+    template, rows = [f"t{k}" for k in range(100)], []
+    for n in range(400):
+        common = [f"c{n // 2}-{k}" for k in range(34 if n < 40 else 0)]  # the first 20 pairs share 134 of 166 words
+        rows.append((n, " ".join(template + common + [f"o{n}-{k}" for k in range(50 - len(common))])))
+    got = near_duplicates(documents(spark, rows), shingle=1).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(n, n // 2 * 2 if n < 40 else n) for n in range(400)}
+
+
 def test_one_document_of_each_component_stays(spark):
     text = " ".join(f"w{k}" for k in range(100))
     rows = [(5, text), (6, text + " more"), (7, "other words"), (None, text), (8, None), (9, None)]
