@@ -9,12 +9,14 @@ of a corpus brings such strings together, but would move every byte hundreds of
 3. Runs with the same bytes are reduced to one on the mappers. If there were two, all of it is repeated.
 4. Different runs with one anchor meet in a task, which merge-sorts their suffixes by prefix hash. Neighbours in that
    order with equal hashes are compared byte by byte, so a collision removes nothing.
+5. An anchor of very many different runs, such as a common line, would fill one task. Its windows are counted one by one instead, by
+   128-bit digests, and spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ SLOTS = 1 << 27
 #: Text bytes worked on at a time; each takes some 100 bytes of memory.
 PIECE = 1 << 20
 
-#: Runs that are sorted together, on average.
+#: Runs that are sorted together, on average. Windows of an anchor with more runs are counted by digest.
 SORT_RUNS = 2000
 
 
@@ -106,6 +108,28 @@ def _anchor_filter(rows: DataFrame) -> np.ndarray:
     return bits
 
 
+def _shared_windows(distinct: DataFrame) -> DataFrame:
+    """First and last window start (content, low, high) that runs found once share with other runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                piece = batch.slice(start, 500)
+                slices = piece["bytes"].to_pylist()
+                count = np.array([len(s) - WINDOW + 1 for s in slices])
+                owner = np.repeat(np.arange(len(slices)), count)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                digests = [blake2b(s[k : k + WINDOW], digest_size=16).digest() for s, n in zip(slices, count, strict=True) for k in range(n)]
+                yield pa.record_batch({
+                    "content": piece["content"].take(pa.array(owner)), "once": piece["once"].take(pa.array(owner)),
+                    "place": place, "window": pa.array(digests, pa.binary()),
+                })
+
+    windows = distinct.select("content", (F.col("n") == 1).alias("once"), "bytes").mapInArrow(run, "content long, once boolean, place long, window binary")
+    shared = join_group_totals(windows, "window", "content", {"runs": (F.count("*"), "sum")}).where("runs > 1 and once")
+    return shared.groupBy("content").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Repeated byte ranges (key, start, end) of documents with columns ``key`` and ``text``; they may overlap."""
     bits = docs.sparkSession.sparkContext.broadcast(_anchor_filter(docs))
@@ -131,8 +155,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = write_shared(
         docs.select("key", "text").mapInArrow(run, f"key {key}, start int, more int, place int, anchor long, content long, bytes binary"), "anchor-runs"
     )
-    distinct = runs.groupBy("content").agg(
-        F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("place").alias("place"), F.first("bytes").alias("bytes")
+    common = F.broadcast(runs.groupBy("anchor").agg(F.count_distinct("content").alias("different")).where(F.col("different") > SORT_RUNS).select("anchor"))
+    rare, crowded = (
+        runs.join(common, "anchor", how).groupBy("content").agg(
+            F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("place").alias("place"), F.first("bytes").alias("bytes")
+        )
+        for how in ("left_anti", "left_semi")
     )
     groups = max(runs.count() // SORT_RUNS, 1)
 
@@ -140,10 +168,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         low, high = repeated_windows(table["bytes"].to_pylist(), table["place"].to_numpy(), table["anchor"].to_numpy().view(np.uint64))
         return pa.table({"content": table["content"], "n": table["n"], "low": low, "high": high})
 
-    sorted_runs = distinct.withColumn("part", F.pmod("anchor", F.lit(groups))).groupBy("part").applyInArrow(
+    sorted_runs = rare.withColumn("part", F.pmod("anchor", F.lit(groups))).groupBy("part").applyInArrow(
         sort, "content long, n long, low long, high long"
     )
-    alone = write_shared(sorted_runs.where("n = 1 and high >= 0"), "partly-repeated")
+    partly = sorted_runs.where("n = 1 and high >= 0").select("content", "low", "high")
+    alone = write_shared(partly.unionByName(_shared_windows(crowded)), "partly-repeated")
     narrow = runs.select("key", "start", "more", "content")
     copies = join_group_totals(narrow, "content", "key", {"n": (F.count("*"), "sum")}).where("n > 1")
     return copies.select("key", "start", (F.col("start") + F.col("more") + WINDOW).alias("end")).unionByName(

@@ -2,6 +2,7 @@ import collections
 import hashlib
 import random
 
+from courtline.llm import suffix_dedup
 from courtline.llm.suffix_dedup import cut_repeats
 from tests.llm.helpers import documents
 
@@ -39,3 +40,24 @@ def test_cuts_equal_a_count_of_all_windows(spark):
     fields = collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got)
     assert fields == collections.Counter(plain_cut(rows))
     assert cut_repeats(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_runs_of_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    line, passage = ("".join(rng.choices("abcdefgh ", k=n)) for n in (300, 420))
+    rows = []
+    for n in range(240):
+        before, after = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
+        rows.append((n, before + (passage if n % 3 == 0 else line) + after))
+        if n % 20 == 1:  # the line with some of the same surroundings
+            rows.append((1000 + n, "x" * 50 + before[-70:] + line + after[:60] + "y" * 50))
+    sort, most = suffix_dedup.repeated_windows, 50
+
+    def bounded(slices, first, anchors):
+        assert max(list(anchors).count(a) for a in set(anchors)) <= most
+        return sort(slices, first, anchors)
+
+    monkeypatch.setattr(suffix_dedup, "SORT_RUNS", most)
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
+    got = cut_repeats(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == set(plain_cut(rows))
