@@ -1,4 +1,4 @@
-"""Removing long passages that stand more than once in a corpus, by hash-compared suffixes.
+"""Removing long passages that stand more than once in a corpus, by hashes of fixed windows.
 
 A byte goes if it lies in any string of ``WINDOW`` bytes that also starts anywhere else. Sorting all suffixes
 of a corpus brings such strings together, but would move every byte hundreds of times, so:
@@ -7,7 +7,7 @@ of a corpus brings such strings together, but would move every byte hundreds of
    same place. Neighbouring windows share one, and form a run.
 2. A filter of fixed size keeps the runs whose anchor may stand in the corpus twice; most runs end here.
 3. Runs with the same bytes are reduced to one on the mappers. If there were two, all of it is repeated.
-4. Different runs with one anchor meet in a task, which merge-sorts their suffixes by prefix hash. Neighbours in that
+4. Different runs with one anchor meet in a task, which sorts the hashes of their windows. Neighbours in that
    order with equal hashes are compared byte by byte, so a collision removes nothing.
 5. An anchor of very many different runs, such as a common line, would fill one task. Its windows are counted one by one instead, by
    128-bit digests, and spread over all tasks.
