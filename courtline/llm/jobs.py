@@ -1,7 +1,7 @@
 """Each corpus operation applied to the whole tables of a data folder.
 
 Every job is a function of ``(spark, data_dir)``. ``data_dir`` holds one Parquet file or folder per
-table: ``documents``, ``labels`` and ``benchmark``.
+table: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import bpe, decontamination, exact_dedup, license_scan, near_dedup, quality, sharding, suffix_dedup, toxicity, training_order
+from courtline.llm import (
+    bpe, decontamination, exact_dedup, license_scan, near_dedup, quality, sharding, suffix_dedup, toxicity, training_order, vector_codes, web_archive,
+)
 from courtline.llm.common import lower_ascii, write_shared
 from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
@@ -110,3 +112,15 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that stand elsewhere too."""
     return suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC files in a new shared folder, and what reading them gives."""
+    folder = new_output_dir(spark, "web-archive")
+    web_archive.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return web_archive.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of eight parts for every embedding."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
