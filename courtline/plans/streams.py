@@ -31,6 +31,19 @@ def stream_extra_games_upsert(spark: SparkSession, data_dir: str, work_dir: str
     return jobs.feed_upsert(spark, *_source(spark, data_dir, "extra_games"), *_folders(spark, "feed_upsert_stream", work_dir))
 
 
+def stream_standings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The league table of every season in the feed."""
+    aliases, franchises = read_table(spark, data_dir, "team_aliases"), read_table(spark, data_dir, "franchises")
+    folders = _folders(spark, "standings_stream", work_dir)
+    return jobs.feed_standings(spark, *_source(spark, data_dir, "extra_games"), aliases, franchises, *folders)
+
+
+def stream_game_feed_watermarked(spark: SparkSession, data_dir: str, work_dir: str | None = None, lateness: str = "2 days") -> DataFrame:
+    """Finished games and their points per day of the feed's updates; days close ``lateness`` after their end."""
+    folder = work_dir or new_output_dir(spark, "feed_days_stream")
+    return jobs.closing_day_totals(spark, *_source(spark, data_dir, "extra_games"), folder, lateness)
+
+
 def stream_box_scores_to_games(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per game, rolled up from box-score rows."""
     aliases = read_table(spark, data_dir, "team_aliases")

@@ -55,6 +55,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files under a folder, and their bytes; nothing if it does not exist."""
+    if not exists(spark, path):
+        return 0, 0
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath)
+    return found.getFileCount(), found.getLength()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder, in order; none if it does not exist."""
     if not exists(spark, path):

@@ -13,17 +13,17 @@ def stream_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def run_batches(spark: SparkSession, source: str, schema: StructType, handle: Callable[[DataFrame], None], checkpoint: str,
+def run_batches(spark: SparkSession, source: str, schema: StructType, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 max_files_per_trigger: int | None = None, columns: list[str | Column] | None = None) -> None:
     """Stream Parquet files at ``source`` through ``handle`` until the input available now is done.
 
-    ``handle`` may get a batch again after a stop, so it must bear repetition.
+    ``handle`` gets each batch and its number, maybe again after a stop, so it must bear repetition.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(source).select(*columns or ["*"]).writeStream.foreachBatch(lambda batch, _: handle(batch))
+        reader.parquet(source).select(*columns or ["*"]).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

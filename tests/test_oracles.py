@@ -10,7 +10,7 @@ import pytest
 
 PLAN_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "courtline", "plans")
 SQL = sorted(glob.glob(os.path.join(PLAN_DIR, "*.sql")))
-MODULES = ["games", "quality", "documents", "analytics", "rosters"]
+MODULES = ["games", "quality", "documents", "analytics", "rosters", "streams"]
 
 
 def _job(name):
