@@ -1,20 +1,23 @@
-"""Removing long passages that stand more than once in a corpus, by hashes of fixed windows.
+"""Removing long passages that stand more than once in a corpus, by sorting suffixes that hashes compare.
 
-A byte goes if it lies in any string of ``WINDOW`` bytes that also starts anywhere else. Sorting all suffixes
-of a corpus brings such strings together, but would move every byte hundreds of times, so:
+A byte goes if it lies in any string of ``WINDOW`` bytes that also starts anywhere else. Suffixes from every byte
+of a corpus would be too many to sort, so:
 
 1. In each window the smallest hash of ``GRAM`` bytes is its anchor. Equal windows have equal anchors, at the
    same place. Neighbouring windows share one, and form a run.
 2. A filter of fixed size keeps the runs whose anchor may stand in the corpus twice; most runs end here.
 3. Runs with the same bytes are reduced to one on the mappers. If there were two, all of it is repeated.
-4. Different runs with one anchor meet in a task, which sorts the hashes of their windows. Neighbours in that
-   order with equal hashes are compared byte by byte, so a collision removes nothing.
+4. Different runs with one anchor meet in a task. They are merge-sorted by the text from the anchor on, and by the text
+   before it read backwards. To compare two, a binary search over prefix hashes finds how far they agree. From both
+   orders follow the few pairs that can have the longest common stretch; their bytes are compared, so a
+   hash collision removes nothing.
 5. An anchor of very many different runs, such as a common line, would fill one task. Its windows are counted one by one instead, by
    128-bit digests, and spread over all tasks.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.common import join_group_totals, row_key, write_shared
-from courtline.llm.words import Texts, mix, small_pieces, text_bytes
+from courtline.llm.words import Texts, small_pieces, text_bytes
 
 WINDOW, GRAM = 400, 64
 
@@ -34,7 +37,7 @@ SLOTS = 1 << 27
 #: Text bytes worked on at a time; each takes some 100 bytes of memory.
 PIECE = 1 << 20
 
-#: Runs that are sorted together, on average. Windows of an anchor with more runs are counted by digest.
+#: Runs that are sorted together, on average. Windows of an anchor with more different runs are counted by digest.
 SORT_RUNS = 2000
 
 
@@ -63,6 +66,92 @@ def anchor_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first[real], last[real], anchor[first[real]]
 
 
+class AnchorOrder:
+    """Slices of text around their anchors, ordered by what follows the anchor or by what stands before it.
+
+    ``sides`` are the bytes on that side. ``rank`` gives each slice its place among all, where slices with
+    one anchor are neighbours.
+    """
+
+    def __init__(self, texts: Texts, at: np.ndarray, sides: np.ndarray, anchors: np.ndarray, back: bool):
+        self.texts, self.at, self.sides, self.anchors, self.back = texts, at, sides, anchors, back
+        self.order = np.argsort(anchors, kind="stable")
+        width = 1
+        while width < len(at):
+            self._merge(width)
+            width *= 2
+        self.rank = np.empty(len(at), np.int64)
+        self.rank[self.order] = np.arange(len(at))
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bytes that two slices share from the anchor on this side, by binary search over prefix hashes."""
+        low, high = np.zeros(len(a), np.int64), np.minimum(self.sides[a], self.sides[b])
+        while (low < high).any():
+            size = (low + high + 1) // 2
+            shift = size if self.back else 0
+            one, two = self.at[a] - shift, self.at[b] - shift
+            same = self.texts.hashes(one, one + size) == self.texts.hashes(two, two + size)
+            low, high = np.where(same, size, low), np.where(same, high, size - 1)
+        return low
+
+    def _before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether slice a comes before slice b."""
+        before = self.anchors[a] < self.anchors[b]
+        alike = np.flatnonzero(self.anchors[a] == self.anchors[b])
+        a, b = a[alike], b[alike]
+        size = self.common(a, b)
+        ended = size == np.minimum(self.sides[a], self.sides[b])
+        step = np.where(ended, 0, -size - 1 if self.back else size)
+        data = self.texts.data
+        before[alike] = np.where(ended, self.sides[a] < self.sides[b], data[self.at[a] + step] < data[self.at[b] + step])
+        return before
+
+    def _merge(self, width: int) -> None:
+        """Merge neighbouring sorted blocks: each slice moves up by those of the other block that come before it."""
+        place = np.arange(len(self.order))
+        first = place // width % 2 == 0
+        other = (place // width + np.where(first, 1, -1)) * width
+        low = np.minimum(other, len(place))
+        start, high = low.copy(), np.minimum(other + width, len(place))
+        searching = np.flatnonzero(low < high)
+        while len(searching):
+            middle = (low[searching] + high[searching]) // 2
+            own, met = self.order[searching], self.order[middle]
+            left = first[searching]
+            # Of equal slices, those of the first block stay in front.
+            passed = self._before(np.where(left, met, own), np.where(left, own, met)) == left
+            low[searching] = np.where(passed, middle + 1, low[searching])
+            high[searching] = np.where(passed, high[searching], middle)
+            searching = searching[low[searching] < high[searching]]
+        merged = np.empty_like(self.order)
+        merged[place // (2 * width) * 2 * width + place % width + low - start] = self.order
+        self.order = merged
+
+
+def closest_pairs(after: AnchorOrder, before: AnchorOrder) -> np.ndarray:
+    """Pairs of slices such that no other pair agrees further both after and before the anchor.
+
+    Slices are joined to sets, those first that agree furthest after the anchor. When two sets meet, only slices can
+    gain that become neighbours in the other order. The smaller set moves, so a slice moves few times.
+    """
+    left, right = after.order[:-1], after.order[1:]
+    alike = np.flatnonzero(after.anchors[left] == after.anchors[right])
+    alike = alike[np.argsort(-after.common(left[alike], right[alike]), kind="stable")]
+    sets = [[r] for r in before.rank[after.order].tolist()]
+    start, end, pairs = list(range(len(sets))), list(range(len(sets))), []
+    for k in alike.tolist():
+        first, last = start[k], end[k + 1]
+        large, small = sets[first], sets[k + 1]
+        if len(large) < len(small):
+            large, small = small, large
+        for x in small:
+            at = bisect(large, x)
+            pairs += [(x, y) for y in large[max(at - 1, 0) : at + 1]]
+            large.insert(at, x)
+        sets[first], end[first], start[last] = large, last, first
+    return before.order[np.array(pairs, np.int64).reshape(-1, 2)]
+
+
 def repeated_windows(slices: list[bytes], first: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last window start of each slice that another slice holds too, or -1.
 
@@ -70,22 +159,24 @@ def repeated_windows(slices: list[bytes], first: np.ndarray, anchors: np.ndarray
     the same anchor.
     """
     texts = Texts(slices, lower=False)
-    count = texts.ends - texts.starts - WINDOW
-    owner = np.repeat(np.arange(len(slices)), count)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    starts = texts.starts[owner] + place
-    hashes = mix(texts.hashes(starts, starts + WINDOW) + anchors[owner] + (first[owner] - place).astype(np.uint64))
-    order = np.argsort(hashes, kind="stable")  # a merge sort
-    alike = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
-    repeated = np.zeros(len(owner), bool)
-    for k in range(0, len(alike), 8192):
-        a, b = order[alike[k : k + 8192]], order[alike[k : k + 8192] + 1]
-        span = np.arange(WINDOW)
-        same = (texts.data[starts[a][:, None] + span] == texts.data[starts[b][:, None] + span]).all(1)
-        repeated[a[same]] = repeated[b[same]] = True
+    at = texts.starts + first
+    after = AnchorOrder(texts, at, texts.ends - 1 - at, anchors, back=False)
+    before = AnchorOrder(texts, at, first.astype(np.int64), anchors, back=True)
+    a, b = closest_pairs(after, before).T
+    ahead, behind = after.common(a, b), before.common(a, b)
+    long = np.flatnonzero(ahead + behind >= WINDOW)
     low, high = np.full(len(slices), 1 << 40), np.full(len(slices), -1)
-    np.minimum.at(low, owner[repeated], place[repeated])
-    np.maximum.at(high, owner[repeated], place[repeated])
+    for k in range(0, len(long), 4096):
+        chosen = long[k : k + 4096]
+        one, two, most = a[chosen], b[chosen], ahead[chosen]
+        least = -behind[chosen]
+        span = np.arange(least.min(), most.max())
+        inside = (span >= least[:, None]) & (span < most[:, None])
+        places = np.where(inside, span, 0)
+        same = (texts.data[at[one][:, None] + places] == texts.data[at[two][:, None] + places]).all(1)
+        for own in (one[same], two[same]):
+            np.minimum.at(low, own, first[own] + least[same])
+            np.maximum.at(high, own, first[own] + most[same] - WINDOW)
     return np.where(high < 0, -1, low), high
 
 
@@ -125,7 +216,7 @@ def _shared_windows(distinct: DataFrame) -> DataFrame:
                     "place": place, "window": pa.array(digests, pa.binary()),
                 })
 
-    windows = distinct.select("content", (F.col("n") == 1).alias("once"), "bytes").mapInArrow(run, "content long, once boolean, place long, window binary")
+    windows = distinct.select("content", (F.col("n") == 1).alias("once"), "bytes").mapInArrow(run, "content binary, once boolean, place long, window binary")
     shared = join_group_totals(windows, "window", "content", {"runs": (F.count("*"), "sum")}).where("runs > 1 and once")
     return shared.groupBy("content").agg(F.min("place").alias("low"), F.max("place").alias("high"))
 
@@ -143,19 +234,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             maybe = (bits.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
             first, last, anchor, hashes = first[maybe], last[maybe], anchor[maybe], hashes[maybe]
             owner = np.searchsorted(texts.ends, first, "right")
-            content = mix(texts.hashes(first, last + WINDOW) + (anchor - first).astype(np.uint64))
             data = texts.data.tobytes()
+            slices = [data[a : b + WINDOW] for a, b in zip(first, last, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 piece.column(0).take(pa.array(owner)), pa.array((first - texts.starts[owner]).astype(np.int32)),
                 pa.array((last - first).astype(np.int32)), pa.array((anchor - first).astype(np.int32)), pa.array(hashes.view(np.int64)),
-                pa.array(content.view(np.int64)), pa.array([data[a : b + WINDOW] for a, b in zip(first, last, strict=True)], pa.binary()),
+                pa.array([blake2b(s, digest_size=16).digest() for s in slices], pa.binary()), pa.array(slices, pa.binary()),
             ], ["key", "start", "more", "place", "anchor", "content", "bytes"])
 
     key = docs.schema["key"].dataType.simpleString()
     runs = write_shared(
-        docs.select("key", "text").mapInArrow(run, f"key {key}, start int, more int, place int, anchor long, content long, bytes binary"), "anchor-runs"
+        docs.select("key", "text").mapInArrow(run, f"key {key}, start int, more int, place int, anchor long, content binary, bytes binary"), "anchor-runs"
     )
-    common = F.broadcast(runs.groupBy("anchor").agg(F.count_distinct("content").alias("different")).where(F.col("different") > SORT_RUNS).select("anchor"))
+    # Stored first, so that Spark knows its size when it chooses the joins.
+    common = write_shared(runs.groupBy("anchor").agg(F.count_distinct("content").alias("different")).where(F.col("different") > SORT_RUNS).select("anchor"), "crowded-anchors")
     rare, crowded = (
         runs.join(common, "anchor", how).groupBy("content").agg(
             F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("place").alias("place"), F.first("bytes").alias("bytes")
@@ -169,7 +261,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.table({"content": table["content"], "n": table["n"], "low": low, "high": high})
 
     sorted_runs = rare.withColumn("part", F.pmod("anchor", F.lit(groups))).groupBy("part").applyInArrow(
-        sort, "content long, n long, low long, high long"
+        sort, "content binary, n long, low long, high long"
     )
     partly = sorted_runs.where("n = 1 and high >= 0").select("content", "low", "high")
     alone = write_shared(partly.unionByName(_shared_windows(crowded)), "partly-repeated")

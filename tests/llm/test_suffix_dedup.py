@@ -2,6 +2,8 @@ import collections
 import hashlib
 import random
 
+import numpy as np
+
 from courtline.llm import suffix_dedup
 from courtline.llm.suffix_dedup import cut_repeats
 from tests.llm.helpers import documents
@@ -61,3 +63,27 @@ def test_runs_of_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
     got = cut_repeats(documents(spark, rows)).collect()
     assert {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == set(plain_cut(rows))
+
+
+def test_shared_windows_of_one_anchor_equal_a_comparison_of_all_places():
+    rng = random.Random(2)
+    gram = "g" * 30 + "h" * 34
+    for _ in range(30):
+        # Sides are grown from each other, so that many agree to different lengths.
+        sides = [[""], [""]]
+        for side in sides * 12:
+            side.append(rng.choice(side)[: rng.randrange(320)] + "".join(rng.choices("ab", k=rng.randrange(200))))
+        slices, first = [], []
+        for _ in range(rng.randrange(1, 40)):
+            before, after = (rng.choice(side)[:336] for side in sides)
+            text = before[::-1] + gram + after
+            if len(text) >= 400 and text.encode() not in slices:
+                slices.append(text.encode())
+                first.append(len(before))
+        anchors = np.array([rng.choice([5, 9]) for _ in slices], np.uint64)
+        low, high = suffix_dedup.repeated_windows(slices, np.array(first, np.int64), anchors) if slices else ([], [])
+        for k, s in enumerate(slices):
+            shared = [w for w in range(len(s) - 399) if any(
+                j != k and anchors[j] == anchors[k] and (v := w - first[k] + first[j]) >= 0 and t[v : v + 400] == s[w : w + 400] for j, t in enumerate(slices)
+            )]
+            assert (low[k], high[k]) == ((shared[0], shared[-1]) if shared else (-1, -1))
