@@ -1,18 +1,21 @@
 """Finding benchmark passages in documents, also where they were edited.
 
-A benchmark item is compared with windows of its own size in words. The CGK random walk embeds a word
-sequence so that a small edit distance becomes a small Hamming distance: it repeats a word or moves on,
-as a random bit of step and word says. Bit sampling then hashes a few steps of the embedding. Over many
-repetitions, an item and an edited copy agree at least once with high probability; every such pair
-is verified by the exact edit distance.
-
-A copy within the allowed edits keeps some run of words of the item unchanged, so only windows that
-share such a run at the right place are embedded. This loses nothing and skips most of the text.
+A copy within the allowed edits keeps some run of words of the item unchanged, so only places that share such a run
+with an item are looked at. Around each, the text is compared with the item in a window of the item's size:
+
+1. From the run on, or from it back, whichever side of the item is longer, the CGK random walk embeds the words: it
+   repeats a word or moves on, as a random bit of step and word says. So a small edit distance becomes a small
+   Hamming distance.
+2. Bit sampling hashes two steps of the embedding. An item and its copy agree in some repetition with high
+   probability. How many it takes for the wanted recall is found by a rehearsal on made-up copies of the
+   item's size with all the edits that are allowed.
+3. Places that agree are verified by the exact edit distance, wherever in the window the copy begins and ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,14 @@ from courtline.llm.words import Texts, mix, small_pieces, text_bytes
 #: Edits allowed per word of an item.
 MAX_EDITS = 0.2
 
-#: Repetitions of the random walk, and sampled steps in each.
-REPEATS, SAMPLES = 16, 2
+#: Share of copies with that many edits to be found; and the most repetitions that are tried for it.
+RECALL, MOST_REPEATS = 0.985, 64
+
+#: Sampled steps in each repetition, out of this many at most.
+SAMPLES, MOST_STEPS = 2, 16
+
+#: Bits of a run's hash by which places are sorted out first.
+FILTER_BITS = 20
 
 #: Items held in memory at a time; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 20_000
@@ -50,27 +59,28 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, repeat: int) -> np.ndarray:
-    """One LSH key per window: sampled steps of the CGK embedding of ``sizes`` words from ``starts``."""
-    rng = np.random.default_rng(repeat)
-    shares = np.sort(rng.random(SAMPLES)) * 1.5  # sampled steps, as a share of the window's size
-    sampled = (shares[:, None] * sizes).astype(np.int64)
-    at, keys = np.zeros(len(starts), np.int64), mix(sizes.astype(np.uint64))
+def walk_keys(words: np.ndarray, at: np.ndarray, ahead: np.ndarray, keys: np.ndarray, steps: int, repeat: int) -> np.ndarray:
+    """An LSH key for each place: its own of ``keys`` and sampled steps of the CGK walk from ``at``, ahead or back."""
+    sampled = np.random.default_rng([steps, repeat]).permutation(steps)[:SAMPLES]
+    at, move = at.copy(), np.where(ahead, 1, -1)
+    keys = mix(keys + ahead.astype(np.uint64) + np.uint64(repeat))
     for step in range(int(sampled.max(initial=-1)) + 1):
-        inside = at < sizes
-        word = np.where(inside, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
-        for chosen in sampled:
-            keys = np.where(chosen == step, mix(keys + word), keys)
+        word = np.where((at >= 0) & (at < len(words)), words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
+        if step in sampled:
+            keys = mix(keys * np.uint64(31) + word)
         salt = np.uint64((repeat * 100_003 + step + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        at += (mix(word ^ salt) >> np.uint64(63)).astype(np.int64)
+        at += move * (mix(word ^ salt) >> np.uint64(63)).astype(np.int64)
     return keys
 
 
-def edit_distances(items: np.ndarray, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edits from each item row (``size`` words) to the best beginning of its window, and that length."""
+def edit_distances(items: np.ndarray, windows: np.ndarray, size: int, anywhere: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Edits from each item row (``size`` words) to the best beginning of its window, and that length.
+
+    With ``anywhere``, to the best stretch in its window, and where it ends.
+    """
     width = windows.shape[1]
     steps = np.arange(width + 1)
-    row = np.repeat(steps[None], len(items), 0)
+    row = np.repeat(steps[None] * (not anywhere), len(items), 0)
     for k in range(size):
         new = np.empty_like(row)
         new[:, 0] = k + 1
@@ -80,8 +90,61 @@ def edit_distances(items: np.ndarray, windows: np.ndarray, size: int) -> tuple[n
     return row[np.arange(len(row)), best], best
 
 
+class Places:
+    """The runs of words of some items, with LSH keys of what surrounds them."""
+
+    def __init__(self, words: np.ndarray, first: np.ndarray, sizes: np.ndarray, run: int, steps: int, repeats: int):
+        count = sizes - run + 1
+        self.run, self.steps = run, steps
+        item, at = np.repeat(np.arange(len(sizes)), count), _expand(first, count)
+        place = at - first[item]
+        ahead = 2 * place <= sizes[item] - run
+        runs = _runs(words, run)[at]
+        self.known = [np.unique(runs[ahead == side]) for side in (False, True)]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)  # most places of a text end here
+        self.maybe[runs >> np.uint64(64 - FILTER_BITS)] = True
+        self.keys = []
+        for repeat in range(repeats):
+            keys = walk_keys(words, np.where(ahead, at + run, at - 1), ahead, runs, steps, repeat)
+            order = np.argsort(keys, kind="stable")
+            self.keys.append((keys[order], item[order], place[order]))
+
+    def candidates(self, words: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each repetition, items and where they would begin in the words, whose runs have these hashes."""
+        maybe = np.flatnonzero(self.maybe[runs >> np.uint64(64 - FILTER_BITS)])
+        hits = [maybe[np.isin(runs[maybe], known)] for known in self.known]
+        at, ahead = np.concatenate(hits), np.repeat([False, True], [len(h) for h in hits])
+        start = np.where(ahead, at + self.run, at - 1)
+        for repeat, (keys, items, places) in enumerate(self.keys):
+            own = walk_keys(words, start, ahead, runs[at], self.steps, repeat)
+            low = np.searchsorted(keys, own)
+            found = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
+            count = np.searchsorted(keys, own[found], "right") - low[found]
+            rows = _expand(low[found], count)
+            yield items[rows], np.repeat(at[found], count) - places[rows]
+
+
+@cache
+def repeats_needed(size: int, run: int, steps: int) -> int:
+    """Repetitions that find the wanted share of made-up copies with all edits allowed for items of this size."""
+    rng, n = np.random.default_rng(size), 400
+    items, edits = rng.integers(1, 1 << 62, (n, size)).astype(np.uint64), int(size * MAX_EDITS)
+    texts = []
+    for item in items:
+        copy = item.tolist()
+        for _ in range(edits):
+            k, change = rng.integers(len(copy)), rng.integers(3)  # one word more, less or other
+            copy[k : k + (change > 0)] = [] if change == 1 else [int(rng.integers(1, 1 << 62))]
+        texts.append(np.array([*copy, *rng.integers(1, 1 << 62, MOST_STEPS)], np.uint64))
+    found, words = np.full(n, MOST_REPEATS), np.concatenate(texts)
+    places = Places(items.ravel(), np.arange(n) * size, np.full(n, size), run, steps, MOST_REPEATS)
+    for repeat, (which, _) in enumerate(places.candidates(words, _runs(words, run))):
+        found[which] = np.minimum(found[which], repeat)
+    return min(int(np.sort(found)[int(np.ceil(RECALL * n)) - 1]) + 1, MOST_REPEATS)
+
+
 class Items:
-    """Benchmark items ready for search: words, run places and sorted LSH keys."""
+    """Benchmark items ready for search."""
 
     def __init__(self, ids: list[int | None], texts: list[bytes]):
         joined = Texts(texts)
@@ -92,32 +155,15 @@ class Items:
         self.edits = (self.sizes * MAX_EDITS).astype(np.int64)
         # Of edits + 1 stretches between edits, one holds at least this many words.
         run = np.clip((self.sizes - self.edits) // (self.edits + 1), 1, 4)
-        self.places = {}
-        for size in np.unique(run[self.sizes > 0]):
-            which = np.flatnonzero((run == size) & (self.sizes > 0))
-            count = self.sizes[which] - size + 1
-            at = _expand(self.first[which], count)
-            owner_size, place = np.repeat(self.sizes[which], count), at - np.repeat(self.first[which], count)
-            rows = np.unique(np.column_stack([_runs(self.words, size)[at], place.astype(np.uint64), owner_size.astype(np.uint64)]), axis=0)
-            self.places[int(size)] = rows[:, 0].copy(), rows[:, 1].astype(np.int64), rows[:, 2].astype(np.int64)
-        full = np.flatnonzero(self.sizes)
-        keys = [walk_keys(self.words, self.first[full], self.sizes[full], r) for r in range(REPEATS)]
-        order = [np.argsort(k, kind="stable") for k in keys]
-        self.keys = [(k[o], full[o]) for k, o in zip(keys, order, strict=True)]
-
-    def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of all windows that share a run of words with an item, at its place."""
-        found = [np.zeros((0, 2), np.int64)]
-        for size, (runs, place, item_size) in self.places.items():
-            own = _runs(words, size)
-            low = np.searchsorted(runs, own)
-            hit = np.flatnonzero(runs[np.minimum(low, len(runs) - 1)] == own)
-            count = np.searchsorted(runs, own[hit], "right") - low[hit]
-            rows = _expand(low[hit], count)
-            found.append(np.column_stack([np.repeat(hit, count) - place[rows], item_size[rows]]))
-        both = np.concatenate(found)
-        both = np.unique(np.maximum(both, 0), axis=0)
-        return both[:, 0], both[:, 1]
+        # Half of an item's other words stand on the longer side of a run. Steps are a power of two, to have few kinds.
+        # With less than four, the run alone is the key.
+        steps = np.minimum(2 ** np.log2(np.maximum((self.sizes - run) // 2, 1)).astype(np.int64), MOST_STEPS)
+        steps[steps < 4] = 0
+        self.places = []
+        for kind in np.unique(np.column_stack([run, steps])[self.sizes > 0], axis=0).tolist():
+            which = np.flatnonzero((run == kind[0]) & (steps == kind[1]) & (self.sizes > 0))
+            repeats = repeats_needed(int(self.sizes[which].min()), *kind) if kind[1] else 1
+            self.places.append((which, Places(self.words, self.first[which], self.sizes[which], *kind, repeats)))
 
     def search(self, texts: list[bytes]) -> np.ndarray:
         """Verified copies as rows of text number, item number, first word, words and edits."""
@@ -128,26 +174,32 @@ class Items:
             return found[0]
         words = joined.hashes(starts, ends)
         text_end = np.cumsum(np.bincount(owner, minlength=len(texts)))
-        at, sizes = self.windows(words)
-        pairs = [np.zeros((0, 2), np.int64)]
-        for repeat, (keys, items) in enumerate(self.keys):
-            own = walk_keys(words, at, sizes, repeat)
-            low = np.searchsorted(keys, own)
-            count = np.searchsorted(keys, own, "right") - low
-            pairs.append(np.column_stack([np.repeat(at, count), items[_expand(low, count)]]))
+        text_start = np.concatenate([[0], text_end[:-1]])
+        pairs = [np.zeros((0, 3), np.int64)]
+        runs = {size: _runs(words, size) for size in {places.run for _, places in self.places}}
+        for which, places in self.places:
+            for items, start in places.candidates(words, runs[places.run]):
+                items = which[items]
+                # Inserted and dropped words shift the beginning. One window covers neighbouring beginnings.
+                middle = np.clip(start + self.sizes[items] // 2, 0, len(words) - 1)
+                pairs.append(np.column_stack([items, start // (self.edits[items] + 1), owner[middle]]))
         pairs = np.unique(np.concatenate(pairs), axis=0)
-        for size in np.unique(self.sizes[pairs[:, 1]]):
-            of_size = pairs[self.sizes[pairs[:, 1]] == size]
-            reach = size + int(size * MAX_EDITS)
-            for start, item in (np.split(of_size[k : k + 4096], 2, axis=1) for k in range(0, len(of_size), 4096)):
-                places = start + np.arange(reach)
-                inside = places < text_end[owner[start]]
-                window = np.where(inside, words[np.minimum(places, len(words) - 1)], np.uint64(0))
-                edits, length = edit_distances(self.words[self.first[item] + np.arange(size)], window, size)
-                good = edits <= self.edits[item[:, 0]]
-                doc = owner[start[:, 0]]
-                first = start[:, 0] - np.where(doc > 0, text_end[doc - 1], 0)
-                found.append(np.column_stack([doc, item[:, 0], first, length, edits])[good])
+        for size in np.unique(self.sizes[pairs[:, 0]]):
+            of_size, most = pairs[self.sizes[pairs[:, 0]] == size], int(size * MAX_EDITS)
+            width = np.arange(size + 3 * most + 1)
+            for item, block, doc in (np.split(of_size[k : k + 2048], 3, axis=1) for k in range(0, len(of_size), 2048)):
+                places = block * (most + 1) - most + width
+                inside = (places >= text_start[doc]) & (places < text_end[doc])
+                window = np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
+                own = self.words[self.first[item] + np.arange(size)]
+                edits, end = edit_distances(own, window, size, anywhere=True)
+                good = np.flatnonzero(edits <= most)
+                # From the end back, the same number of edits leads to the beginning.
+                back = np.take_along_axis(window[good], np.maximum(end[good, None] - 1 - np.arange(size + most), 0), 1)
+                back[end[good, None] - 1 - np.arange(size + most) < 0] = 0
+                edits, length = edit_distances(own[good, ::-1], back, size)
+                first = places[good, 0] + end[good] - length - text_start[doc[good, 0]]
+                found.append(np.column_stack([doc[good, 0], item[good, 0], first, length, edits]))
         rows = np.concatenate(found)
         rows = rows[np.lexsort((rows[:, 2], rows[:, 4], rows[:, 1], rows[:, 0]))]  # the best copy first
         return rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]

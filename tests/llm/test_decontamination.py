@@ -63,3 +63,31 @@ def test_edited_copies_are_found_and_others_are_not(spark):
 def test_items_without_words_match_nothing():
     assert len(Items([1, 2], [b"", b"..."]).search([b"some text", b""])) == 0
     assert len(Items([], []).search([b"some text"])) == 0
+
+
+def test_copies_with_all_edits_allowed_are_found():
+    rng = random.Random(7)
+
+    def words(n):
+        return [f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    for size in (6, 15, 30, 60, 120, 300):
+        items = [words(size) for _ in range(120)]
+        search = Items(list(range(120)), [" ".join(item).encode() for item in items]).search
+        texts, places = [], []
+        for item in items:
+            before, copy = words(rng.randrange(90)), edited(item, size // 5, rng)
+            texts.append(" ".join(before + copy + words(rng.randrange(90))).encode())
+            places.append((len(before), len(before) + len(copy)))
+        found = {(r[0], r[1]): r[2:] for r in search(texts).tolist()}
+        assert set(found) <= {(k, k) for k in range(120)} and len(found) >= 0.97 * 120
+        for (k, _), (first, n, edits) in found.items():
+            # Where edits meet an end of the copy, it can begin or end a little off.
+            assert edits <= size // 5 and max(abs(first - places[k][0]), abs(first + n - places[k][1])) <= 2 * (size // 5)
+            own = texts[k].decode().split()[first : first + n]
+            assert plain_distances(items[k], own)[-1] == edits
+
+
+def test_very_long_texts_are_searched_whole():
+    item = " ".join(f"w{k}" for k in range(40))
+    assert Items([4], [item.encode()]).search([("x " * 400_000 + item + " y" * 400_000).encode()]).tolist() == [[0, 0, 400_000, 40, 0]]
