@@ -9,6 +9,9 @@ Registers of a union are the maxima of those of its parts, and similar sets agre
    likelihood of both register rows estimates the similarity, and plausible links give clusters.
 3. Classes unlike their hub can still be alike, or like a class that the hub links. So they are compared with all others
    in the bucket, in tiles: first by parity bits, which bound the number of shingles that only one set has, then as above.
+   A bucket of more than a tile is that of a large family of texts, such as all pages of one template. It is first split by
+   registers in which a class exceeds the hub. Those stem from its own words, so only classes with common words of their
+   own meet again, and work grows with the family, not with its square.
 4. A cluster is cut in tiles of bounded size. Each tile, with some pivots that all tiles of the cluster share, is
    compared exactly on full sets. Most members are joined by this.
 5. Members outside the cluster's main group are compared exactly with all its tiles, so no link inside a cluster is lost.
@@ -44,6 +47,10 @@ PARITY_WORDS = 16
 #: Classes of a bucket that are compared in one group, and tested links that give one task, on average.
 BUCKET_TILE, TASK_LINKS = 2048, 500
 
+#: Keys by which a crowded bucket is split, and registers in each. Two sets at a similarity of 0.8 whose family shares two
+#: thirds of the words meet under some key of one hub in 99.9 % of cases, and they mostly have several hubs.
+SPLITS, SPLIT_WIDTH = 24, 2
+
 #: Members of a tile, and shared pivots of a cluster.
 TILE, PIVOTS = 256, 32
 
@@ -117,6 +124,18 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return found
 
 
+def own_keys(rows: np.ndarray, hubs: np.ndarray) -> np.ndarray:
+    """Keys of each register row, made of registers that are above those of its hub."""
+    above, rng = rows > hubs, np.random.default_rng(11)
+    keys = np.repeat(np.arange(SPLITS, dtype=np.uint64)[None], len(rows), 0)
+    for k in range(SPLITS):
+        for _ in range(SPLIT_WIDTH):
+            order = rng.permutation(rows.shape[1])
+            first = order[above[:, order].argmax(1)]  # the same for all sets without such a register
+            keys[:, k] = mix(keys[:, k] * np.uint64(31) + first.astype(np.uint64) * np.uint64(256) + rows[np.arange(len(rows)), first])
+    return keys
+
+
 def bucket_links(sketches: np.ndarray, sizes: np.ndarray, strangers: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Stars that connect the classes of a bucket as all plausible links of its ``strangers`` do."""
     rows, parity, root = sketches[:, :REGISTERS], np.ascontiguousarray(sketches[:, REGISTERS:]).view(np.uint64), np.arange(len(sizes))
@@ -199,12 +218,35 @@ def _sketches(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return np.frombuffer(b"".join(batch[column].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
 
 
+def _crowds(rows: DataFrame) -> DataFrame:
+    """Members of buckets in which some class is unlike its hub, with their numbers."""
+    totals = {"members": (F.count("*"), "sum"), "strangers": (F.count_if("stranger"), "sum")}
+    return join_group_totals(rows, "bucket", "set", totals).where("members > 1 and strangers > 0")
+
+
+def _split_by_own_registers(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of crowded buckets in smaller ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = own_keys(*(_sketches(batch, c)[:, :REGISTERS] for c in ("sketch", "hub_sketch")))
+                keys = mix(keys + batch["place"].to_numpy().view(np.uint64)[:, None])
+                rows = pa.array(np.repeat(np.arange(batch.num_rows), SPLITS))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch["set"].take(rows), batch["stranger"].take(rows)], ["bucket", "set", "stranger"])
+
+    pairs = crowded.groupBy("set", "hub").agg(F.max("stranger").alias("stranger"), F.xxhash64("hub").alias("place"))
+    sketched = pairs.join(classes.select("set", "sketch"), "set").join(classes.select(F.col("set").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+    return sketched.select("set", "stranger", "place", "sketch", "hub_sketch").mapInArrow(run, "bucket long, set binary, stranger boolean")
+
+
 def _stranger_links(tested: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Plausible links of classes that are unlike the hub of a bucket with the others in it."""
-    members = join_group_totals(
-        tested.select(F.explode("buckets").alias("bucket"), F.col("a").alias("set"), (~F.col("near")).alias("stranger")), "bucket", "set",
-        {"members": (F.count("*"), "sum"), "strangers": (F.count_if("stranger"), "sum")},
-    ).where("members > 1 and strangers > 0")
+    found = _crowds(tested.select(F.explode("buckets").alias("bucket"), F.col("a").alias("set"), F.col("b").alias("hub"), (~F.col("near")).alias("stranger")))
+    crowded = write_shared(found.where(F.col("members") > BUCKET_TILE).select("set", "hub", "stranger"), "crowded-buckets")
+    members = found.where(F.col("members") <= BUCKET_TILE).drop("hub")
+    if not crowded.isEmpty():
+        members = members.unionByName(_crowds(_split_by_own_registers(crowded, classes)))
     tiles, parts = (F.ceil(F.col(n) / BUCKET_TILE).cast("int") for n in ("members", "strangers"))
     tile, part = F.pmod(F.xxhash64("set"), tiles).cast("int"), F.pmod(F.xxhash64("set", F.lit(1)), parts).cast("int")
     # Every class meets all parts of the strangers, and every stranger all tiles.

@@ -80,3 +80,24 @@ def test_registers_of_a_union_are_maxima_and_estimates_are_close():
     a, b, union = registers(hashes, sizes)
     assert (np.maximum(a, b) == union).all()
     assert abs(near_dedup.estimate(a[None], b[None], sizes[:1], sizes[1:2])[0] - 900 / 1100) < 0.12
+
+
+def test_work_grows_with_a_template_family_and_not_with_its_square():
+    # Registers of made-up texts that share a template; each tenth has a near copy.
+    rng, compared, found = random.Random(3), [], []
+    for n in (300, 1200):
+        texts = []
+        for k in range(n):
+            own = [f"o{k}-{i}" for i in range(50)]
+            if k % 10 == 1:
+                own[:34] = last[:34]
+            last = own
+            texts.append(" ".join([f"t{i}" for i in range(100)] + rng.sample(own, 50)).encode())
+        rows = registers(*shingle_sets(texts, 1))
+        keys = near_dedup.own_keys(rows, np.repeat(rows[5:6], n, 0))
+        groups = [(keys[:, None, k] == keys[None, :, k]) for k in range(keys.shape[1])]
+        compared.append(sum(int(g.sum()) - n for g in groups) / n)
+        pairs = [any(g[k, k - 1] for g in groups) for k in range(1, n, 10)]
+        found.append(sum(pairs) / len(pairs))
+    assert min(found) >= 0.97
+    assert compared[1] < 0.05 * 1200
