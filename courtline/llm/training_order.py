@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.bpe import codec
 from courtline.llm.words import mix, small_pieces
+from courtline.session import exists
 
 ROUNDS = 4
 
@@ -48,14 +49,19 @@ def write_training_order(
     docs: DataFrame, vocabulary: str, folder: str, length: int = 1024, shard_records: int = 8192, key: int = 1,
     end_token: int = 50256, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """Write the shards to ``folder``, and return one row per sequence.
+    """Write the shards to the new ``folder``, and return one row per sequence.
+
+    The shards exist when the call returns. Their list is written last, as the table ``<folder>/sequences``. It marks the
+    order as whole, and reading it writes nothing. A folder that has one is refused.
 
     ``docs`` must be a stored table, since both passes have to see the same partitions; if they
     do not, the job fails. A shard is ``<folder>/<number>.bin`` with little-endian 16-bit tokens. A
     row has the sequence's slot, shard, byte offset in it, CRC-32, and the ids of its documents in
     order. The last sequence of a partition is filled up with end tokens. Null and empty texts are an
-    end token alone. An empty table writes nothing.
+    end token alone. An empty table gives an empty list and no shard.
     """
+    if exists(docs.sparkSession, f"{folder}/sequences"):
+        raise FileExistsError(f"{folder} holds a training order already")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[int]]]:
@@ -133,11 +139,13 @@ def write_training_order(
                                              ["slot", "shard", "byte_offset", "crc32", "doc_ids"])
         close()
 
-    return (
+    written = (
         rows.mapInArrow(cut, "shard int, slot long, doc_ids array<long>, record binary")
         .repartitionById(max(-(-size // shard_records), 1), "shard").sortWithinPartitions("slot")
         .mapInArrow(write, "slot long, shard int, byte_offset long, crc32 long, doc_ids array<long>")
     )
+    written.write.parquet(f"{folder}/sequences")
+    return docs.sparkSession.read.schema(written.schema).parquet(f"{folder}/sequences")
 
 
 def read_sequences(folder: str, slot: int, length: int = 1024, shard_records: int = 8192) -> Iterator[np.ndarray]:

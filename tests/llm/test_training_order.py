@@ -1,3 +1,4 @@
+import os
 import zlib
 from itertools import chain
 
@@ -25,7 +26,13 @@ def test_shards_hold_every_token_once(spark, scratch):
     documents(spark, rows).write.parquet(stored)
     docs = spark.read.parquet(stored)
     options = {"length": 16, "shard_records": 10}
-    got = write_training_order(docs, vocabulary, f"{scratch}/order", **options).collect()
+    order = write_training_order(docs, vocabulary, f"{scratch}/order", **options)
+    shards = {name: os.stat(f"{scratch}/order/{name}").st_mtime_ns for name in os.listdir(f"{scratch}/order") if name.endswith(".bin")}
+    got = order.collect()
+    assert len(shards) == -(-len(got) // 10)
+    assert {name: os.stat(f"{scratch}/order/{name}").st_mtime_ns for name in shards} == shards  # reading writes nothing
+    with pytest.raises(FileExistsError):
+        write_training_order(docs, vocabulary, f"{scratch}/order", **options)
     assert sorted(r.slot for r in got) == list(range(len(got)))
     read = list(read_sequences(f"{scratch}/order", 0, **options))
     assert len(read) == len(got)
