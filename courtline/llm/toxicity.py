@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ SAMPLE_ROWS = 10_000
 #: Word features that the models use, at most, and documents that must hold each.
 FEATURES, MIN_DOCS = 512, 5
 
+#: Parts of the sample that are predicted by models fitted on the others.
+FOLDS = 5
+
 #: Lengths in bytes of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6, 7)
 
@@ -94,13 +98,18 @@ class Chain:
         return x[:, len(self.vocabulary) :]
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = 5) -> list[np.ndarray]:
+def folds_of(rows: list[bytes], folds: int = FOLDS) -> np.ndarray:
+    """A fold for each row. Equal rows share one, so no model is asked about a text that it has learnt."""
+    return np.array([crc32(row) % folds for row in rows], np.int64)
+
+
+def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
     """One model per label column; earlier columns feed later ones out of fold."""
-    fold, weights = np.arange(len(x)) % folds, []
+    weights = []
     for y in labels.T:
         weights.append(fit_linear(x, y))
         unseen = np.zeros(len(x))
-        for k in range(folds):
+        for k in range(FOLDS):
             unseen[fold == k] = _apply(x[fold == k], fit_linear(x[fold != k], y[fold != k]))
         x = np.column_stack([x, unseen])
     return weights
@@ -151,7 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], samp
     bits = np.frombuffer(b"".join(r["x"] for r in measured), np.uint8).reshape(len(measured), (len(vocabulary) + 7) // 8)
     x = np.unpackbits(bits, axis=1, count=len(vocabulary)).astype(np.float32)
     y = np.array([r["y"] for r in measured], float).reshape(-1, len(categories))
-    return Chain(vocabulary, categories, fit_chain(x, y))
+    return Chain(vocabulary, categories, fit_chain(x, y, folds_of([r["x"] for r in measured])))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:

@@ -94,3 +94,9 @@ def test_scores_cover_odd_rows_and_columns(spark):
     empty = toxicity.fit_toxicity(docs.limit(0), labels.limit(0), ["rude", "quality"])
     assert toxicity.score_toxicity(docs.limit(0), empty).count() == 0
     assert quality.score_quality(docs, quality.fit_quality(docs.limit(0), labels)).count() == 63
+
+
+def test_equal_texts_share_a_fold():
+    rows = [b"one", b"two", b"one", *(bytes([k]) for k in range(200))]
+    folds = toxicity.folds_of(rows)
+    assert folds[0] == folds[2] and min(np.bincount(folds, minlength=toxicity.FOLDS)) > 20

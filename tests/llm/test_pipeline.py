@@ -19,6 +19,17 @@ def test_stages_take_odd_and_empty_tables(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     odd = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2), (None, "a b", None)], "doc_id long, text string, _quality int")
     for docs in (odd, odd.limit(0)):
-        for _, stage in corpus_pipeline.STAGES[1:]:
+        for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, data)
-            assert set(docs.columns) <= set(out.columns) and (out.count() > 0) == (docs is odd)
+            assert set(docs.columns) <= set(out.columns)
+            kept = {(r.doc_id, r.text, r._quality) for r in out.collect()}
+            assert kept <= {tuple(r) for r in odd.collect()}  # also a column named like a score keeps its values
+            assert name == "quality" or bool(kept) == (docs is odd)
+
+
+def test_good_texts_pass_the_quality_stage_with_all_columns(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    good = spark.read.parquet(f"{data}/labels.parquet").where("quality = 1").select("doc_id")
+    docs = spark.read.parquet(f"{data}/documents.parquet").join(good, "doc_id").selectExpr("*", "doc_id * 2 as _quality", "1 as score")
+    kept = corpus_pipeline.reject_low_quality(spark, docs, data).collect()
+    assert len(kept) >= 0.9 * docs.count() and all(r._quality == 2 * r.doc_id and r.score == 1 for r in kept)
