@@ -25,8 +25,9 @@ MIN_QUALITY = 0.5
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Score every text with trees fitted on the labels in ``data_dir``; low scores go."""
-    scored = score_quality(docs, jobs.fit_quality(spark, data_dir), score="_quality")
-    return scored.where(scored["_quality"] >= MIN_QUALITY).select(docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # a name that no column has
+    scored = score_quality(docs, jobs.fit_quality(spark, data_dir), score=score)
+    return scored.where(scored[score] >= MIN_QUALITY).select(docs.columns)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
