@@ -9,11 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "courtline", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(app: str = "courtline", cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g") -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    All its tasks share ``memory``; Spark's own default of 1 GB runs out in long sessions. It is set when Java starts, so
+    it has no effect on a session that runs already.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
