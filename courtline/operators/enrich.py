@@ -5,8 +5,8 @@ spelling. The key is canonicalised, every other column that is neither excluded
 in all rows is prefixed per side, and the games are left-joined twice on the canonical
 name. Unmatched sides keep nulls; a team listed n times multiplies its games by n.
 
-The dimensions are snapshots of one row per team, so each side is broadcast after its
-size is checked; beyond the bound the same join runs as a shuffle join.
+The dimensions are snapshots of one row per team. The joins carry no hint: Spark broadcasts a
+dimension that is below its size limit, and shuffles a larger one.
 """
 
 from __future__ import annotations
