@@ -7,14 +7,15 @@ towards zero by the number of games behind them, and such a game gets about the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.form import pregame_form
+from courtline.operators.form import pregame_form, season_start_year
 
 #: A side's figures count half once it has played so many games.
 HALF_KNOWN = 8
@@ -66,6 +67,10 @@ def fit(past: DataFrame) -> Forecaster:
     return Forecaster(win.fit(past), margin.fit(past))
 
 
+def _error(guess: Column, truth: str, name: str) -> Column:
+    return F.avg((guess - F.col(truth)) ** 2).alias(name)
+
+
 def held_out_errors(past: DataFrame, start: str) -> DataFrame:
     """Mean squared errors on the twelve months from ``start`` of what was learned before.
 
@@ -77,11 +82,34 @@ def held_out_errors(past: DataFrame, start: str) -> DataFrame:
     judged = fit(train).predict(past.where((F.col("game_date") >= first) & (F.col("game_date") < F.add_months(first, 12))))
     share, mean = train.agg(F.avg("home_win"), F.avg("margin")).first()
 
-    def error(guess: Column, truth: str, name: str) -> Column:
-        return F.avg((guess - F.col(truth)) ** 2).alias(name)
-
     return judged.agg(
         F.count("*").alias("n_games"),
-        error(F.col("home_win_probability"), "home_win", "win_error"), error(F.lit(share), "home_win", "constant_win_error"),
-        error(F.col("predicted_margin"), "margin", "margin_error"), error(F.lit(mean), "margin", "constant_margin_error"),
+        _error(F.col("home_win_probability"), "home_win", "win_error"), _error(F.lit(share), "home_win", "constant_win_error"),
+        _error(F.col("predicted_margin"), "margin", "margin_error"), _error(F.lit(mean), "margin", "constant_margin_error"),
+    )
+
+
+def backtest(past: DataFrame) -> DataFrame:
+    """Every game but those of the first season, predicted by what was learned from all earlier seasons.
+
+    ``past`` is as for ``fit``. Models are fitted one season after the other; there are as many as seasons.
+    """
+    past = past.withColumn("season", season_start_year(F.col("game_date")).cast("bigint"))
+    _, *seasons = sorted(r.season for r in past.select("season").distinct().collect()) or [None]
+    judged = [fit(past.where(F.col("season") < s)).predict(past.where(F.col("season") == s)) for s in seasons]
+    return reduce(DataFrame.unionByName, judged or [
+        past.limit(0).withColumns({c: F.lit(None).cast("double") for c in ("home_win_probability", "predicted_margin")})
+    ])
+
+
+def season_errors(past: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per season of ``backtest``, the errors of chance and margin beside those of the averages of all earlier seasons."""
+    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)  # over one row a season
+    constants = past.groupBy(season_start_year(F.col("game_date")).cast("bigint").alias("season")).agg(
+        F.count("*").alias("n"), F.sum("home_win").alias("wins"), F.sum("margin").alias("margins")
+    ).select("season", *[(F.sum(c).over(earlier) / F.sum("n").over(earlier)).alias(f"_{c}") for c in ("wins", "margins")])
+    return judged.join(constants, "season").groupBy("season").agg(
+        F.count("*").alias("n_games"),
+        _error(F.col("home_win_probability"), "home_win", "win_error"), _error(F.col("_wins"), "home_win", "constant_win_error"),
+        _error(F.col("predicted_margin"), "margin", "margin_error"), _error(F.col("_margins"), "margin", "constant_margin_error"),
     )

@@ -1,8 +1,8 @@
-"""Player figures per season from the box-score feed."""
+"""Player figures per season, and the teams that players appeared for."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.sources.feed import tag_all_rows
@@ -48,3 +48,19 @@ def season_stats(box: DataFrame) -> DataFrame:
         *[(F.col(f"_{name}") / F.col("games")).alias(f"{name}_per_game") for name in totals],
         *[F.try_divide(F.col(f"_{made}"), F.col(f"_{tried}")).alias(name) for name, made, tried in SHOTS],
     )
+
+
+def team_stints(appearances: DataFrame) -> DataFrame:
+    """For which team each player played, and from when to when.
+
+    ``appearances`` has ``player_id``, ``day`` and ``team``, in any order and repeated at will; rows without day or
+    team are left out. A stint lasts until the player appears for another team, over any pause. With two teams on
+    one day, the first by name comes first.
+    """
+    days = appearances.where(F.col("day").isNotNull() & F.col("team").isNotNull()).select("player_id", "day", "team").distinct()
+    career = Window.partitionBy("player_id").orderBy("day", "team")
+    moved = F.coalesce(F.col("team") != F.lag("team").over(career), F.lit(True)).cast("bigint")
+    numbered = days.withColumn("_moved", moved).withColumn("stint_no", F.sum("_moved").over(career))
+    return numbered.groupBy("player_id", "stint_no", "team").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_days")
+    )

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.dates import with_game_date
+from courtline.functions.matchups import parse_matchup
+from courtline.functions.names import canonicalize
 from courtline.operators import form, players, ratings
 from courtline.operators.clean import DEDUPE_KEYS
-from courtline.operators.joins import first_per_key
 from courtline.plans.documents import TEAM_STATS_HEADERS, team_stats_rows
-from courtline.plans.games import append_extra_games, attach_team_figures, clean_box_games, dedupe_cross_source_games
-from courtline.session import shared_dir
+from courtline.plans.games import append_extra_games, clean_box_games, dedupe_cross_source_games
+from courtline.session import new_output_dir, shared_dir
 from courtline.sources.tables import read_table
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -33,6 +40,18 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.season_stats(read_table(spark, data_dir, "box_scores"))
 
 
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team every player really played for and when, from box scores and player logs together."""
+    teams = read_table(spark, data_dir, "franchises").select(F.col("team_id").alias("teamId"), F.col("full_name").alias("team"))
+    box = read_table(spark, data_dir, "box_scores").select(F.col("personId").alias("player_id"), "teamId", F.col("game_date").alias("_date"))
+    logs = read_table(spark, data_dir, "player_gamelogs")
+    own = parse_matchup(F.col("MATCHUP"))["first"]  # logs are written from the player's side
+    logs = logs.select(F.col("PLAYER_ID").alias("player_id"), own.alias("team"), F.col("GAME_DATE").alias("_date")).distinct()
+    logs = canonicalize(logs, ["team"], read_table(spark, data_dir, "team_aliases"))
+    seen = box.distinct().join(teams, "teamId").drop("teamId").unionByName(logs)
+    return players.team_stints(with_game_date(seen, "_date", "day"))
+
+
 def pregame_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record, margins and rest of both sides as known before the day of each game."""
     return form.pregame_form(dedupe_cross_source_games(spark, data_dir))
@@ -79,35 +98,34 @@ def approx_top_team_codes(spark: SparkSession, data_dir: str, share: float = 0.0
     )
 
 
-def _model_frame(spark: SparkSession, data_dir: str):
-    """One row per game: the master's figures of both sides, and their form before the game."""
+def _model_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """One row per game with what was known of both sides before its day, and the names of these figures.
+
+    These are each side's form and the team figures published last before the day, so no figure holds the game's own result.
+    """
     games = dedupe_cross_source_games(spark, data_dir)
-    # A team that a figures table lists twice doubles its games; one of each stays.
-    master = first_per_key(attach_team_figures(spark, data_dir, games), DEDUPE_KEYS, [])
-    master = master.join(form.pregame_form(games), DEDUPE_KEYS)
-    numeric = [c for c, t in master.dtypes
+    columns = [name for name, _ in TEAM_STATS_HEADERS.values() if name not in ("rank", "team")]
+    dated = form.attach_latest_before(games, team_stats_rows(spark, data_dir), read_table(spark, data_dir, "team_aliases"), columns)
+    known = dated.join(form.pregame_form(games), DEDUPE_KEYS)
+    numeric = [c for c, t in known.dtypes
                if t in ("double", "bigint", "int") and c.startswith(("home_", "away_"))
                and c not in ("home_score", "away_score")]
-    games = master.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
-    return games, numeric
-
+    return known, numeric
 
-def _fit_predict(spark: SparkSession, data_dir: str, label_expr, kind: str, test_from: str) -> DataFrame:
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
 
+def _fit_predict(spark: SparkSession, data_dir: str, label: Column, kind: str, test_from: str, out_dir: str | None) -> DataFrame:
     games, feats = _model_frame(spark, data_dir)
-    data = games.withColumn("label", label_expr).withColumn(
+    data = games.withColumn("label", label).withColumn(
         "split", F.when(F.col("game_date") >= F.lit(test_from).cast("date"), "test").otherwise("train")
-    )
-    for c in feats:
-        data = data.withColumn(c, F.col(c).cast("double"))
+    ).withColumns({c: F.col(c).cast("double") for c in feats})
     # Fitting makes several passes; checkpoint the features to the shared folder once so
-    # the master's joins are not recomputed per pass (and lineage stays short).
+    # the joins are not recomputed per pass (and lineage stays short).
     shared_dir(spark)
     data = data.checkpoint(eager=True)
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
+    # Figures that were never published before a training game teach nothing and have no mean to fill gaps with.
+    average, *seen = train.agg(F.avg("label"), *[F.count(c) for c in feats]).first()
+    feats = [c for c, n in zip(feats, seen, strict=True) if n]
     imputed = [f"_i_{c}" for c in feats]
     model = LogisticRegression(maxIter=50, regParam=0.01) if kind == "win" else LinearRegression(maxIter=50, regParam=0.1)
     pipe = Pipeline(stages=[
@@ -116,28 +134,33 @@ def _fit_predict(spark: SparkSession, data_dir: str, label_expr, kind: str, test
         StandardScaler(inputCol="_raw", outputCol="features"),
         model,
     ])
-    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
-    fitted = pipe.fit(train)
-    scored = fitted.transform(data)
+    scored = pipe.fit(train).transform(data)
+    guess = vector_to_array("probability")[1] if kind == "win" else F.col("prediction")
+    scored = scored.withColumn("_guess", guess)
+    held_out = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
+    held_out.agg(
+        F.count("*").alias("n_games"), F.avg((F.col("_guess") - F.col("label")) ** 2).alias("error"),
+        F.avg((F.lit(average) - F.col("label")) ** 2).alias("constant_error"),
+    ).write.mode("overwrite").parquet(f"{out_dir or new_output_dir(spark, f'{kind}_model')}/held_out_errors")
     keys = ["gameId", "game_date", "home_team", "away_team", "split"]
     if kind == "win":
-        from pyspark.ml.functions import vector_to_array
-
-        return scored.select(*keys, F.col("label").cast("boolean").alias("home_win"),
-                             vector_to_array("probability")[1].alias("p_home_win"),
+        return scored.select(*keys, F.col("label").cast("boolean").alias("home_win"), F.col("_guess").alias("p_home_win"),
                              (F.col("prediction") == 1.0).alias("predicted_home_win"))
-    return scored.select(*keys, F.col("label").alias("margin"), F.col("prediction").alias("predicted_margin"))
+    return scored.select(*keys, F.col("label").alias("margin"), F.col("_guess").alias("predicted_margin"))
+
 
+def home_win_model(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Logistic model of a home win from what was known of both sides before the game.
 
-def home_win_model(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01") -> DataFrame:
-    """Logistic model of a home win from the master's per-side figures; games from
-    ``test_from`` on are held out and scored, like every other game."""
+    Games from ``test_from`` on are held out and scored, like every other game. ``out_dir/held_out_errors`` has their
+    mean squared error beside that of always guessing the average of the training games.
+    """
     label = F.when(F.col("home_score").isNotNull() & F.col("away_score").isNotNull(),
                    (F.col("home_score") > F.col("away_score")).cast("double"))
-    return _fit_predict(spark, data_dir, label, "win", test_from)
+    return _fit_predict(spark, data_dir, label, "win", test_from, out_dir)
 
 
-def margin_model(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01") -> DataFrame:
-    """Linear model of the home margin from the master's per-side figures (held-out split by date)."""
+def margin_model(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Linear model of the home margin, with the inputs, held-out games and errors of ``home_win_model``."""
     label = (F.col("home_score") - F.col("away_score")).cast("double")
-    return _fit_predict(spark, data_dir, label, "margin", test_from)
+    return _fit_predict(spark, data_dir, label, "margin", test_from, out_dir)

@@ -1,4 +1,4 @@
-"""Forecasts of games that were not yet played."""
+"""Forecasts of games that were not yet played, and how good they would have been in the past."""
 
 from __future__ import annotations
 
@@ -47,3 +47,20 @@ def predict_upcoming_games(spark: SparkSession, data_dir: str, out_dir: str | No
         F.expr(" and ".join(f"{c} <=> _{c}" for c in forecast.GAME)), "left",
     ).withColumn("features", F.coalesce("features", array_to_vector(F.array(*[F.lit(0.0)] * forecast.N_FEATURES))))
     return forecast.fit(past).predict(described).select("id", *forecast.GAME, "home_win_probability", "predicted_margin")
+
+
+def backtest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every played game as the predictor would have told it, having learned from earlier seasons only.
+
+    Games of the first season have nothing to learn from and are left out. ``out_dir/season_errors`` compares each
+    season's errors with those of always guessing the average of earlier seasons.
+    """
+    played = dedupe_cross_source_games(spark, data_dir)
+    past, _ = learning_games(played, played.limit(0))
+    out_dir = out_dir or new_output_dir(spark, "backtest")
+    judged = forecast.backtest(past)
+    judged.select("season", *forecast.GAME, F.col("margin").cast("bigint").alias("home_margin"), "home_win", "home_win_probability",
+                  "predicted_margin").write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    written = spark.read.parquet(f"{out_dir}/predictions")
+    forecast.season_errors(past, written.withColumn("margin", F.col("home_margin"))).write.mode("overwrite").parquet(f"{out_dir}/season_errors")
+    return written.drop("home_win")
