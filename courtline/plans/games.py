@@ -141,6 +141,13 @@ def upsert_extra_games_latest(spark: SparkSession, data_dir: str, out_dir: str |
     return read_current(spark, out_dir, rows.schema, ["id"], [F.col("updated_at")])
 
 
+def feed_game_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every state that the feed has reported of its games and when it held; pass ``history_dir`` again to add later deliveries."""
+    history_dir = history_dir or new_output_dir(spark, "feed_history")
+    feed.add_to_history(_t(spark, data_dir, "extra_games"), history_dir)
+    return feed.read_game_history(spark, history_dir)
+
+
 def append_extra_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.append_extra_games(_t(spark, data_dir, "extra_games"), _t(spark, data_dir, "team_aliases"))
 

@@ -135,14 +135,17 @@ def alias_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag feed rows that break a rule; write them (and the clean rows) and return the flagged."""
+    """Flag feed rows that break a rule, and return the flagged.
+
+    All rows are written unchanged, with their ``reasons``, in one pass: to ``out_dir/status=passed`` or
+    ``out_dir/status=quarantined``.
+    """
     box = _t(spark, data_dir, "box_scores")
     flagged = validate.flag_box_rows(box, _t(spark, data_dir, "team_aliases"))
+    flagged = flagged.withColumn("status", F.when(F.size("reasons") > 0, "quarantined").otherwise("passed"))
     out_dir = out_dir or new_output_dir(spark, "box_score_validation")
-    validate.valid_box_rows(flagged, box.columns).write.mode("overwrite").parquet(out_dir + "/passed")
-    bad = validate.invalid_box_rows(flagged)
-    bad.write.mode("overwrite").parquet(out_dir + "/quarantined")
-    return spark.read.schema(bad.schema).parquet(out_dir + "/quarantined")
+    flagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return validate.invalid_box_rows(spark.read.schema(flagged.schema).parquet(out_dir).where("status = 'quarantined'"))
 
 
 def reconstructed_score_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

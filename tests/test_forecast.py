@@ -2,6 +2,8 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from courtline.operators import forecast
 from courtline.plans.forecasts import learning_games
 
@@ -30,3 +32,17 @@ def test_forecasts_learn_from_form(spark):
     told = {r.home_team: r for r in forecast.fit(past).predict(features.where("game_date = '2024-05-01'")).collect()}
     assert told["T9"].home_win_probability > 0.7 > 0.3 > told["T0"].home_win_probability
     assert told["T9"].predicted_margin > 10 > -10 > told["T0"].predicted_margin
+
+    judged = forecast.backtest(past)
+    by_season = {r.season: r for r in forecast.season_errors(past, judged).collect()}
+    assert {s: r.n_games for s, r in by_season.items()} == {2022: 180, 2023: 180}
+    assert all(r.win_error < r.constant_win_error and r.margin_error < r.constant_margin_error for r in by_season.values())
+    # Results of a day or later change no prediction of that day.
+    changed, _ = learning_games(played.withColumn("home_score", F.expr("if(game_date < '2023-11-01', home_score, 0)")), upcoming)
+    early = "game_date <= '2023-11-01'"
+
+    def told_before(predictions):
+        rows = predictions.where(early).select(*forecast.GAME, "home_win_probability", "predicted_margin").collect()
+        return sorted((*map(str, r[:3]), round(r[3], 9), round(r[4], 9)) for r in rows)
+
+    assert told_before(forecast.backtest(changed)) == told_before(judged)

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from courtline.operators.form import attach_latest_before, pregame_form
-from courtline.operators.players import season_stats
+from courtline.operators.players import season_stats, team_stints
 from courtline.operators.validate import duplicate_player_rows, flag_box_rows, invalid_box_rows, valid_box_rows
 from courtline.plans import analytics
 
@@ -60,6 +60,16 @@ def test_player_averages_count_a_delivery_once(spark):
     assert got["playoff"] == ("Doe", 1, 1.0, 0.0, 0.0, 0.0, None, None, None)
 
 
+def test_stints_end_when_a_player_appears_for_another_team(spark):
+    seen = [(1, day(1, 1), "B"), (1, day(1, 1), "B"), (1, day(5, 1), "B"), (1, day(5, 1), "A"), (1, day(6, 1), "B"), (1, None, "C"),
+            (1, day(7, 1), None), (2, day(1, 1), "C")]
+    got = team_stints(spark.createDataFrame(seen[::-1], "player_id long, day date, team string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 1, "B", day(1, 1), day(1, 1), 1), (1, 2, "A", day(5, 1), day(5, 1), 1), (1, 3, "B", day(5, 1), day(6, 1), 2),
+        (2, 1, "C", day(1, 1), day(1, 1), 1),
+    ]
+
+
 def test_broken_rows_are_numbered_and_the_rest_passes(spark):
     good = ("a.csv", 1, 1, 1, "2024-01-02", "AAA @ BBB", "AAA", 5)
     bad = ("a.csv", 2, None, 1, "junk", "?", "ZZZ", 101)
