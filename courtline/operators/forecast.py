@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.form import pregame_form, season_start_year
+from courtline.session import new_output_dir
 
 #: A side's figures count half once it has played so many games.
 HALF_KNOWN = 8
@@ -57,6 +58,16 @@ def with_features(games: DataFrame) -> DataFrame:
     return pregame_form(games.where("game_date is not null")).select(*GAME, array_to_vector(features).alias("features"))
 
 
+def reloaded(model, spark: SparkSession):
+    """The fitted model, saved and loaded again, which drops its training summary.
+
+    The summary holds the session, and cannot be sent to tasks once the session has observed a table.
+    """
+    path = new_output_dir(spark, "model")
+    model.save(path)
+    return type(model).load(path)
+
+
 def fit(past: DataFrame) -> Forecaster:
     """Learn from games with ``features``, ``home_win`` (0 or 1) and ``margin``."""
     doubt = DOUBT / max(past.count(), 1)
@@ -64,7 +75,7 @@ def fit(past: DataFrame) -> Forecaster:
     win = LogisticRegression(labelCol="home_win", regParam=doubt / 4, maxIter=30, predictionCol="_wins",
                              probabilityCol="_chances", rawPredictionCol="_raw")
     margin = LinearRegression(labelCol="margin", regParam=doubt, solver="normal", predictionCol="predicted_margin")
-    return Forecaster(win.fit(past), margin.fit(past))
+    return Forecaster(*[reloaded(m.fit(past), past.sparkSession) for m in (win, margin)])
 
 
 def _error(guess: Column, truth: str, name: str) -> Column:

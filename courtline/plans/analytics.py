@@ -14,6 +14,7 @@ from courtline.functions.dates import with_game_date
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize
 from courtline.operators import form, players, ratings
+from courtline.operators.forecast import reloaded
 from courtline.operators.clean import DEDUPE_KEYS
 from courtline.plans.documents import TEAM_STATS_HEADERS, team_stats_rows
 from courtline.plans.games import append_extra_games, clean_box_games, dedupe_cross_source_games
@@ -134,7 +135,7 @@ def _fit_predict(spark: SparkSession, data_dir: str, label: Column, kind: str, t
         StandardScaler(inputCol="_raw", outputCol="features"),
         model,
     ])
-    scored = pipe.fit(train).transform(data)
+    scored = reloaded(pipe.fit(train), spark).transform(data)
     guess = vector_to_array("probability")[1] if kind == "win" else F.col("prediction")
     scored = scored.withColumn("_guess", guess)
     held_out = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
