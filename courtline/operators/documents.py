@@ -2,9 +2,8 @@
 
 Report text arrives one row per page. Lines are exploded in place, classified with
 built-in string predicates, and the current game and team are carried down the lines in
-reading order. The carry runs in two levels so no task ever holds a whole document: a
-window inside each page (pages are bounded), then a window over the per-page summaries of
-a document (one row per page), joined back on ``(doc_id, page_no)``.
+reading order. The text is parsed once: only lines that set a game or team or hold an entry are
+shuffled, by document.
 
 HTML is handled with regular expressions over the page text (scripts, styles and comments
 removed first), which covers flat tables; nested tables and spanned cells are out of scope.
@@ -57,43 +56,20 @@ def classify_report_lines(pages: DataFrame) -> DataFrame:
 
 # --- carrying state down a document --------------------------------------------------------
 
-def carry_down(lines: DataFrame, cols: list[str]) -> DataFrame:
-    """For each line, the latest non-null value of each column at or before it in the document.
+def entries_in_order(lines: DataFrame, is_entry: Column) -> DataFrame:
+    """The entry lines, numbered from 1 per document, each with the game and team that hold there.
 
-    ``lines`` has ``doc_id, page_no, line_no`` and the columns set on some lines. The result
-    adds ``<col>_now`` per column. Work is split by page first, then by the small table of
-    page summaries, so a very long document is never sorted in one task.
+    ``lines`` has ``game`` and ``team`` on the lines that set them. All else is dropped before the one shuffle, which
+    brings a document's few remaining lines into reading order. Its window only looks back, and spills if it must.
     """
-    in_page = Window.partitionBy("doc_id", "page_no").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    staged = lines
-    for c in cols:
-        staged = staged.withColumn(f"_{c}_page", F.last(c, ignorenulls=True).over(in_page))
-    summary = lines.groupBy("doc_id", "page_no").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(f"_{c}_last") for c in cols]
-    )
-    before = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = summary.select(
-        "doc_id", "page_no", *[F.last(f"_{c}_last", ignorenulls=True).over(before).alias(f"_{c}_in") for c in cols]
-    )
-    out = staged.join(carried_in, ["doc_id", "page_no"], "left")
-    for c in cols:
-        out = out.withColumn(f"{c}_now", F.coalesce(F.col(f"_{c}_page"), F.col(f"_{c}_in")))
-    return out.drop(*[f"_{c}_page" for c in cols], *[f"_{c}_in" for c in cols])
-
-
-def number_within_doc(rows: DataFrame, name: str = "entry_no") -> DataFrame:
-    """1-based rank of each row in ``(page_no, line_no)`` order within its document.
-
-    Per-page counts are turned into page offsets over the page summary table, then added
-    to a rank inside the page, so no window spans a whole document's rows.
-    """
-    in_page = Window.partitionBy("doc_id", "page_no").orderBy("line_no")
-    ranked = rows.withColumn("_r", F.row_number().over(in_page))
-    counts = rows.groupBy("doc_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy("doc_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("doc_id", "page_no", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    out = ranked.join(offsets, ["doc_id", "page_no"], "left")
-    return out.withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_r", "_off")
+    told = lines.withColumn("_entry", F.coalesce(is_entry, F.lit(False)))
+    told = told.where(F.col("_entry") | F.col("game").isNotNull() | F.col("team").isNotNull())
+    so_far = Window.partitionBy("doc_id").orderBy("page_no", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return told.withColumns({
+        "game": F.last("game", ignorenulls=True).over(so_far),
+        "team": F.last("team", ignorenulls=True).over(so_far),
+        "entry_no": F.count_if("_entry").over(so_far),
+    }).where("_entry").drop("_entry")
 
 
 # --- the line layout -----------------------------------------------------------------------
@@ -124,52 +100,49 @@ def parse_player_line(line: Column) -> Column:
 
 def parse_spaced(pages: DataFrame) -> DataFrame:
     """Entries of line-layout reports: ``doc_id, entry_no, game, team, player_name, status, reason``."""
-    lines = classify_report_lines(pages)
-    lines = lines.withColumn("game", F.when(F.col("kind") == "game", strip_ws(F.col("line")))).withColumn(
-        "team", F.when(F.col("kind") == "team", strip_ws(F.col("line")))
+    line = F.col("line")
+    lines = classify_report_lines(pages).select(
+        "doc_id", "page_no", "line_no",
+        F.when(F.col("kind") == "game", strip_ws(line)).alias("game"),
+        F.when(F.col("kind") == "team", strip_ws(line)).alias("team"),
+        F.when(F.col("kind") == "player", parse_player_line(line)).alias("entry"),
     )
-    carried = carry_down(lines, ["game", "team"])
-    p = parse_player_line(F.col("line"))
-    entries = carried.where((F.col("kind") == "player") & p["ok"]).select(
-        "doc_id", "page_no", "line_no", F.col("game_now").alias("game"), F.col("team_now").alias("team"),
-        p["player_name"].alias("player_name"), p["status"].alias("status"), p["reason"].alias("reason"),
+    return entries_in_order(lines, F.col("entry.ok")).select(
+        "doc_id", "entry_no", "game", "team", "entry.player_name", "entry.status", "entry.reason"
     )
-    numbered = number_within_doc(entries)
-    return numbered.select("doc_id", "entry_no", "game", "team", "player_name", "status", "reason")
 
 
 # --- the run-together layout ---------------------------------------------------------------
 
-def parse_compact_line(line: Column) -> Column:
-    """Game, team and entry set by one run-together line (see ``parse_compact``)."""
-    toks = F.split(line, " ", -1)
-    n = F.size(toks)
+def parse_compact_lines(lines: DataFrame) -> DataFrame:
+    """Game, team and entry set by each run-together line (see ``parse_compact``).
+
+    Tokens and the entry's place are columns of their own, so that Spark works them out once a line.
+    """
+    toks, at = F.col("_toks"), F.col("_at")
     statuses = F.array(*[F.lit(s) for s in STATUSES])
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    entries = F.filter(
-        idx, lambda i: (i + 1 < n) & toks[i].contains(",") & F.array_contains(statuses, F.get(toks, i + 1))
-    )
-    e = F.when(F.size(entries) > 0, F.get(entries, 0))
-    limit = F.coalesce(e, n)
-    games = F.filter(idx, lambda i: (i < limit) & toks[i].rlike(r"^\p{L}+@\p{L}+$"))
-
-    def sets_team(i):
-        letters = toks[i].rlike(r"^\p{L}+$")
-        before_entry = e.isNotNull() & (i + 1 == e)
-        before_nys = (
-            (i + 3 < limit)
-            & (F.get(toks, i + 1) == "NOT") & (F.get(toks, i + 2) == "YET") & (F.get(toks, i + 3) == "SUBMITTED")
-        )
-        return (i < limit) & letters & (before_entry | before_nys)
-
-    teams = F.filter(idx, sets_team)
-    rest = F.slice(toks, F.coalesce(e, F.lit(0)) + 3, F.greatest(n - F.coalesce(e, F.lit(0)) - 2, F.lit(0)))
-    return F.struct(
-        F.when(F.size(games) > 0, F.get(toks, F.element_at(games, -1))).alias("game"),
-        F.when(F.size(teams) > 0, F.get(toks, F.element_at(teams, -1))).alias("team"),
-        F.when(e.isNotNull(), F.get(toks, e)).alias("player_name"),
-        F.when(e.isNotNull(), F.get(toks, e + 1)).alias("status"),
-        F.when(e.isNotNull(), F.array_join(rest, " ")).alias("reason"),
+    staged = lines.withColumn("_toks", F.split("line", " ", -1))
+    staged = staged.withColumn("_at", F.array_position(
+        F.transform(toks, lambda t, i: t.contains(",") & F.coalesce(F.array_contains(statuses, F.get(toks, i + 1)), F.lit(False))), True
+    ).cast("int") - 1)
+    # Only what stands before the entry can set game or team.
+    staged = staged.withColumn("_before", F.when(at >= 0, F.slice(toks, 1, at)).otherwise(toks))
+    before = F.col("_before")
+
+    def names_team(token: Column, i: Column) -> Column:
+        not_yet = F.concat_ws(" ", F.slice(before, i + 2, 3)) == "NOT YET SUBMITTED"
+        return token.rlike(r"^\p{L}+$") & ((i + 1 == at) | not_yet)
+
+    def entry(value: Column) -> Column:
+        return F.when(at >= 0, value)
+
+    return staged.select(
+        "doc_id", "page_no", "line_no",
+        F.try_element_at(F.filter(before, lambda t: t.rlike(r"^\p{L}+@\p{L}+$")), F.lit(-1)).alias("game"),
+        F.try_element_at(F.filter(before, names_team), F.lit(-1)).alias("team"),
+        entry(F.get(toks, at)).alias("player_name"),
+        entry(F.get(toks, at + 1)).alias("status"),
+        entry(F.array_join(F.slice(toks, at + 3, F.size(toks)), " ")).alias("reason"),
     )
 
 
@@ -181,17 +154,9 @@ def parse_compact(pages: DataFrame) -> DataFrame:
     team, and an entry is a token with a comma followed by a status word; the rest of the
     line is the reason. Game and team carry across lines and pages.
     """
-    lines = report_lines(pages)
-    p = parse_compact_line(F.col("line"))
-    lines = lines.select("doc_id", "page_no", "line_no", p.alias("p")).select(
-        "doc_id", "page_no", "line_no", "p.*"
-    )
-    carried = carry_down(lines, ["game", "team"])
-    entries = carried.where(F.col("player_name").isNotNull()).select(
-        "doc_id", "page_no", "line_no", F.col("game_now").alias("game"), F.col("team_now").alias("team"),
-        "player_name", "status", "reason",
+    return entries_in_order(parse_compact_lines(report_lines(pages)), F.col("player_name").isNotNull()).select(
+        "doc_id", "entry_no", "game", "team", "player_name", "status", "reason"
     )
-    return number_within_doc(entries).select("doc_id", "entry_no", "game", "team", "player_name", "status", "reason")
 
 
 def parse_any_layout(pages: DataFrame) -> DataFrame:
