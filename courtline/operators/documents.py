@@ -202,17 +202,24 @@ def status_order() -> list[Column]:
     return [F.col("report_time").isNotNull(), F.col("report_time"), F.col("doc_id"), F.col("entry_no")]
 
 
-def newest_team_reports(entries: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per team and day, how many players the day's newest report lists, in all and by status.
+def entries_of_known_teams(entries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Entries with the canonical name of their team as ``_team``; others are left out.
 
-    ``entries`` are those of ``timed_entries``. A team is known by any alias, ignoring case and white space.
+    A team is known by any alias, ignoring case and white space.
     """
     def key(text: str) -> Column:
         return F.lower(F.regexp_replace(text, r"(?U)\s+", ""))
 
     names = aliases.groupBy(key("alias").alias("_key")).agg(F.min("canonical").alias("_team"))
-    known = entries.where("report_time is not null").join(names, key("team") == F.col("_key"))
-    counts = known.groupBy("_team", "report_time", "doc_id").agg(
+    return entries.join(names, key("team") == F.col("_key")).drop("_key")
+
+
+def newest_team_reports(known: DataFrame) -> DataFrame:
+    """Per team and day, how many players the day's newest report lists, in all and by status.
+
+    ``known`` are timed entries with their ``_team``.
+    """
+    counts = known.where("report_time is not null").groupBy("_team", "report_time", "doc_id").agg(
         F.count(F.lit(1)).alias("listed"),
         *[F.count_if(F.col("status") == s).alias(s.lower()) for s in ("Out", "Doubtful", "Questionable")],
     ).withColumn("_day", F.to_date("report_time"))

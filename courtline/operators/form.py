@@ -16,11 +16,12 @@ def season_start_year(date: Column) -> Column:
     return F.year(date) - F.when(F.month(date) >= 7, 0).otherwise(1)
 
 
-def pregame_form(games: DataFrame, recent_days: int = 30) -> DataFrame:
+def pregame_form(games: DataFrame, recent_days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both sides' record, margins and rest of the running season as they stood before each game's day.
 
     ``games`` has one row per (game_date, home_team, away_team). Record and margins count games with both
     scores, rest counts from any game. A team's first game has 0 games and nulls; a null team has nulls only.
+    The columns in ``keep`` stay as they are.
 
     Every game is turned into one row per side, so a single window per team and season, a few hundred rows at
     most, sees all of the team's games. Its frames end on the day before, so no result leaks into its own day.
@@ -29,7 +30,7 @@ def pregame_form(games: DataFrame, recent_days: int = 30) -> DataFrame:
         return F.struct(F.lit(name).alias("side"), F.col(f"{name}_team").alias("team"),
                         (F.col(f"{own}_score") - F.col(f"{other}_score")).alias("margin"))
 
-    keys = ["game_date", "home_team", "away_team"]
+    keys = ["game_date", "home_team", "away_team", *keep]
     sides = games.select(*keys, F.explode(F.array(side("home", "home", "away"), side("away", "away", "home"))).alias("s"))
     sides = sides.select(*keys, "s.*", F.unix_date("game_date").alias("day"))
     team = Window.partitionBy("team", season_start_year(F.col("game_date"))).orderBy("day")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from courtline.functions.dates import with_game_date
 from courtline.functions.matchups import parse_matchup
 from courtline.functions.names import canonicalize
-from courtline.operators import form, players, ratings
+from courtline.operators import form, model_input, players, ratings
 from courtline.operators.forecast import reloaded
 from courtline.operators.clean import DEDUPE_KEYS
+from courtline.operators.team_history import team_history
 from courtline.plans.documents import TEAM_STATS_HEADERS, team_stats_rows
 from courtline.plans.games import append_extra_games, clean_box_games, dedupe_cross_source_games
 from courtline.session import new_output_dir, shared_dir
@@ -65,6 +66,14 @@ def join_team_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.attach_latest_before(games, team_stats_rows(spark, data_dir), read_table(spark, data_dir, "team_aliases"), columns)
 
 
+def team_stats_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every team's season figures as they stood before each day on which it plays; written as a table and returned."""
+    history = team_history(clean_box_games(spark, data_dir), read_table(spark, data_dir, "box_scores"))
+    out_dir = out_dir or new_output_dir(spark, "team_stats_history")
+    history.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(history.schema).parquet(out_dir)
+
+
 def approx_distinct_players_by_season(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per season (relative std. error ``rsd``)."""
     box = read_table(spark, data_dir, "box_scores")
@@ -99,6 +108,21 @@ def approx_top_team_codes(spark: SparkSession, data_dir: str, share: float = 0.0
     )
 
 
+def model_input_table(spark: SparkSession, data_dir: str, test_from: str = "2025-01-01", out_dir: str | None = None) -> DataFrame:
+    """Results with both sides' scaled form before each game, to train a network on.
+
+    ``out_dir/games`` holds the table, in a folder for training and one for testing. ``out_dir/scales`` holds each figure's
+    mean and deviation over the training games; ``operators.model_input.scale`` brings upcoming games to the same scale.
+    """
+    shared_dir(spark)
+    known = model_input.outcomes_with_figures(dedupe_cross_source_games(spark, data_dir), test_from).checkpoint()
+    out_dir = out_dir or new_output_dir(spark, "model_input")
+    model_input.learn_scales(known.where("split = 'train'"), model_input.FIGURES).write.mode("overwrite").parquet(f"{out_dir}/scales")
+    scaled = model_input.scale(known, spark.read.schema(model_input.SCALE_SCHEMA).parquet(f"{out_dir}/scales"))
+    scaled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/games")
+    return spark.read.schema(scaled.schema).parquet(f"{out_dir}/games").select(*scaled.columns)
+
+
 def _model_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """One row per game with what was known of both sides before its day, and the names of these figures.
 

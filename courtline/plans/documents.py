@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.dates import with_game_date
 from courtline.operators import documents as D
 from courtline.operators import feed
 from courtline.operators import html as H
+from courtline.operators.absences import missing_points
 from courtline.operators.joins import last_per_key
 from courtline.session import new_output_dir
 from courtline.sources.tables import read_table
@@ -100,19 +102,38 @@ def latest_player_injury_status(spark: SparkSession, data_dir: str) -> DataFrame
     return last_per_key(timed, ["player_name"], D.status_order()).select(*D.STATUS_COLUMNS)
 
 
-def game_day_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per current feed game, how many players each side listed in its newest report of the game's day."""
-    pages, aliases = _t(spark, data_dir, "report_text"), _t(spark, data_dir, "team_aliases")
-    games = feed.prepare_feed_games(feed.latest_versions(_t(spark, data_dir, "extra_games")), aliases)
-    reports = D.newest_team_reports(D.timed_entries(D.parse_any_layout(pages), pages), aliases)
+def _known_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _t(spark, data_dir, "report_text")
+    return D.entries_of_known_teams(D.timed_entries(D.parse_any_layout(pages), pages), _t(spark, data_dir, "team_aliases"))
+
+
+def _attach_to_feed_games(spark: SparkSession, data_dir: str, reports: DataFrame, figures: list[str]) -> DataFrame:
+    """Current feed games with the figures of both sides' reports of the day."""
+    games = feed.prepare_feed_games(feed.latest_versions(_t(spark, data_dir, "extra_games")), _t(spark, data_dir, "team_aliases"))
     games = games.select("id", "game_date", "home_team", "away_team")
     for side in ("home", "away"):
-        figures = {c: f"{side}_{c}" for c in ("doc_id", "listed", "out", "doubtful", "questionable")}
         own = (F.col("game_date") == F.col("_day")) & (F.col(f"{side}_team") == F.col("_team"))
-        games = games.join(reports.withColumnsRenamed(figures), own, "left").drop("_team", "_day")
+        one = reports.select("_team", "_day", *[F.col(c).alias(f"{side}_{c}") for c in figures])
+        games = games.join(one, own, "left").drop("_team", "_day")
     return games
 
 
+def game_day_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current feed game, how many players each side listed in its newest report of the game's day."""
+    reports = D.newest_team_reports(_known_entries(spark, data_dir))
+    return _attach_to_feed_games(spark, data_dir, reports, ["doc_id", "listed", "out", "doubtful", "questionable"])
+
+
+def absent_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current feed game, the points a game that each side misses through players listed as out that day."""
+    entries = _known_entries(spark, data_dir)
+    logs = with_game_date(_t(spark, data_dir, "player_gamelogs"), "GAME_DATE", "day")
+    played = logs.groupBy(F.col("PLAYER_ID").alias("player_id"), "Game_ID").agg(F.min("day").alias("day"), F.max("PTS").alias("points"))
+    missing = missing_points(D.newest_team_reports(entries), entries, _t(spark, data_dir, "rosters"),
+                             played.where("day is not null").drop("Game_ID"))
+    return _attach_to_feed_games(spark, data_dir, missing, ["points_out", "unknown_out"])
+
+
 def latest_report_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each index page, the parsed entries of its newest report (if that report landed)."""
     pages = _t(spark, data_dir, "report_text")

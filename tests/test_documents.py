@@ -117,6 +117,6 @@ def test_newest_report_of_the_day_lists_each_side(spark):
         (4, url.format("soon"), 1, "BLUE JAYS\nPoe, Lee Out Foot"),
     ], "doc_id bigint, report_url string, page_no int, text string")
     aliases = spark.createDataFrame([("red foxes", "Red Foxes"), ("Blue Jays", "Jays"), ("BlueJays", "Jays")], "alias string, canonical string")
-    found = D.newest_team_reports(D.timed_entries(D.parse_any_layout(pages), pages), aliases)
+    found = D.newest_team_reports(D.entries_of_known_teams(D.timed_entries(D.parse_any_layout(pages), pages), aliases))
     columns = ["_team", "doc_id", "listed", "out", "doubtful", "questionable"]
     assert sorted(tuple(r) for r in found.select(columns).collect()) == [("Jays", 3, 1, 1, 0, 0), ("Red Foxes", 2, 1, 0, 0, 1)]
