@@ -42,8 +42,8 @@ NOTICES = {
 #: Pairs made only of these words are too common to vote.
 FUNCTION_WORDS = {"a", "and", "any", "are", "in", "is", "it", "may", "of", "or", "the", "this", "to", "under", "with", "you"}
 
-#: Diagonals this close belong to one copy of a notice.
-MAX_SHIFT = 3
+#: A copy's diagonals lie within this many hundredths of the notice's length.
+MAX_SHIFT = 50
 
 #: Share of a notice's voting pairs that a span must hold.
 MIN_COVER = 0.7
@@ -85,19 +85,21 @@ def find_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
         "key", "label", "exact", F.col("diagonal").alias("first_word"),
         (F.col("diagonal") + F.col("n_template") - 1).alias("last_word"), F.lit(1.0).alias("cover"),
     )
-    along = Window.partitionBy("key", "template").orderBy("diagonal")
+    # Every diagonal is merged with those shortly after it. Of spans that so share diagonals, the best stays, then the first.
+    # Stray matches around a notice thus neither stretch its span nor hide it.
+    near = Window.partitionBy("key", "template").orderBy((F.col("diagonal") * 100 / F.col("n_template")).cast("long"))
+    merged, around = near.rangeBetween(0, MAX_SHIFT), near.rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    rank = F.struct("cover", -F.col("diagonal"))
     notices = (
         diagonals.where("not exact")
-        .withColumn("starts", (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > MAX_SHIFT).cast("int"))
-        .withColumn("copy", F.sum("starts").over(along))
-        .groupBy(*template, "copy")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-            F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
-            F.max(F.col("diagonal") + F.array_max("places") + 1).alias("last_word"),
-        )
+        .withColumns({
+            "found": F.size(F.array_distinct(F.flatten(F.collect_list("places").over(merged)))),
+            "first_word": F.min(F.col("diagonal") + F.array_min("places")).over(merged),
+            "last_word": F.max(F.col("diagonal") + F.array_max("places") + 1).over(merged),
+        })
         .withColumn("cover", F.col("found") / F.col("n_pairs"))
-        .where((F.col("cover") >= MIN_COVER) & (F.col("last_word") - F.col("first_word") < 2 * F.col("n_template")))
+        .withColumn("best", F.max(rank).over(around) == rank)
+        .where((F.col("cover") >= MIN_COVER) & F.col("best"))
         .select("key", "label", "exact", "first_word", "last_word", "cover")
     )
     return phrases.unionByName(notices)

@@ -4,7 +4,7 @@ import re
 import zlib
 
 from courtline.llm.exact_dedup import drop_exact_duplicates, duplicate_report
-from courtline.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from courtline.llm.license_scan import NOTICES, PHRASES, find_spans, scan_licenses
 from courtline.llm.sharding import assign_shards, place_points
 from tests.llm.helpers import documents
 
@@ -86,3 +86,15 @@ def test_changed_notices_are_found_on_neighbouring_diagonals(spark):
     got = {r.doc_id: r for r in scan_licenses(documents(spark, [(1, changed), (2, halves[:200]), (3, "plain")])).collect()}
     assert (got[1].labels, got[1].base_labels, got[1].n_base) == ("bsd", "", 0) and 0.7 <= got[1].score < 1
     assert got[2].labels == got[3].labels == "" and got[3].score == 0
+
+
+def test_a_notice_among_stray_matches_is_found(spark):
+    mpl = next(n for n, label in NOTICES.items() if label == "mpl")
+    # The notice's first two words over and over, so that a chain of neighbouring diagonals leads far away from it.
+    stray = " ".join([*mpl.split()[:2], "x"] * 40)
+    rows = [(1, f"{stray} {mpl} {stray}"), (2, stray), (3, f"{mpl} {mpl} some words {mpl}")]
+    docs = documents(spark, rows)
+    assert {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect() if r.labels} == {1: ("mpl", 1.0), 3: ("mpl", 1.0)}
+    length = len(mpl.split())
+    spans = sorted((r.first_word, r.last_word) for r in find_spans(docs.where("doc_id = 3")).collect())
+    assert spans == [(i, i + length - 1) for i in (0, length, 2 * length + 2)]
