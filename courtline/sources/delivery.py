@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from courtline.sources.csv_records import FORMAT, has_line_breaks, read_records
+
 #: Fields that mean a missing value, quoted or not.
 NULL_TEXTS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
 
@@ -66,17 +68,14 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType, line_brea
     """One delivered CSV file, or folder of parts with one header, with the columns of ``schema``.
 
     A column is taken from the header of its very name, else from the first that says the same. One that the
-    file lacks is null. Apart from missing values, texts stay as they are, with outer blanks and line breaks. Since
-    quoted fields may hold line breaks, a file cannot be split and is read by one task. Pass
-    ``line_breaks=False`` for large files without any; they are then read by many.
+    file lacks is null. Apart from missing values, texts stay as they are, with outer blanks and line breaks. Large files are
+    read by many tasks, whether or not quoted fields hold line breaks. ``line_breaks=False`` saves the search for them.
     """
-    raw = (
-        spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
+    line_breaks = line_breaks and has_line_breaks(spark, path)
+    raw = spark.read.options(header=True, multiLine=line_breaks, **FORMAT).csv(path)
     headers = [name.removeprefix("﻿").strip() for name in raw.columns]
     keys = [header_key(name) for name in headers]
-    fields = raw.toDF(*[f"c{i}" for i in range(len(headers))])
+    fields = read_records(spark, path, len(headers)) if line_breaks else raw.toDF(*[f"c{i}" for i in range(len(headers))])
 
     def found(name: str) -> Column:
         if name in headers:
