@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import with_game_date
@@ -16,6 +16,9 @@ ROW_RULES = [
     "null_points", "negative_points", "points_over_100", "unparsed_matchup",
 ]
 
+#: Rows that one task sorts, some 500 bytes of memory each.
+ROWS_PER_TASK = 500_000
+
 
 def flag_box_rows(box: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every feed row with the list of rules it breaks, empty for clean rows; checked in the scan."""
@@ -72,11 +75,12 @@ def reconstructed_score_mismatch(box: DataFrame) -> DataFrame:
 def duplicate_player_rows(box: DataFrame) -> DataFrame:
     """Players listed more than once in a game, with how many distinct rows the copies form.
 
-    A row is told by its file and line: rows that share both are one delivery, repeated.
+    A row is told by its file and line: rows that share both are one delivery, repeated. Nearly every player stands in a
+    game once, so counting before the shuffle would save nothing and fill memory. Rows are counted first, which Parquet
+    does by its footers, and dealt to as many tasks as they need.
     """
-    rows = box.where(F.col("gameId").isNotNull() & F.col("personId").isNotNull())
-    per_row = rows.groupBy("gameId", "personId", "source_file", "source_line").agg(F.count(F.lit(1)).alias("_n"))
-    per_player = per_row.groupBy("gameId", "personId").agg(
-        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-    )
-    return per_player.where(F.col("n_rows") > 1)
+    player = ["gameId", "personId"]
+    rows = box.where(F.col("gameId").isNotNull() & F.col("personId").isNotNull()).select(*player, "source_file", "source_line")
+    rows = rows.repartition(1 + box.count() // ROWS_PER_TASK, *player)
+    repeated = rows.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy(*player))).where("n_rows > 1")
+    return repeated.groupBy(*player, "n_rows").agg(F.count_distinct(F.struct("source_file", "source_line")).alias("n_distinct"))

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from courtline.operators import validate
 from courtline.operators.form import attach_latest_before, pregame_form
 from courtline.operators.players import season_stats, team_stints
 from courtline.operators.validate import duplicate_player_rows, flag_box_rows, invalid_box_rows, valid_box_rows
@@ -86,3 +87,11 @@ def test_broken_rows_are_numbered_and_the_rest_passes(spark):
 def test_models_predict_each_game_once(spark, tiny):
     got = analytics.home_win_model(spark, tiny)
     assert got.count() == got.select("game_date", "home_team", "away_team").distinct().count() > 0
+
+
+def test_repeated_players_are_sought_by_more_tasks_in_larger_feeds(spark, monkeypatch):
+    monkeypatch.setattr(validate, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id % 2000 AS gameId", "id % 2000 + 7 AS personId", "'made_up.csv' AS source_file", "id % 2500 AS source_line")
+    found = duplicate_player_rows(rows)
+    assert found.rdd.getNumPartitions() == 31
+    assert sorted(map(tuple, found.collect())) == [(i, i + 7, 2, 2) for i in range(1000)]
